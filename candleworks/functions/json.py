@@ -103,3 +103,38 @@ def comparable_value(state: Column) -> Column:
         .when(kind == STRING, F.concat(F.lit("s:"), state["text"]))
         .otherwise(F.concat(F.lit("k:"), kind))
     )
+
+
+def json_double(c: Column) -> Column:
+    """A double as a JSON number token: round-trip text, bare NaN and infinities, null."""
+    return (
+        F.when(c.isNull(), F.lit("null"))
+        .when(F.isnan(c), F.lit("NaN"))
+        .when(c == F.lit(float("inf")), F.lit("Infinity"))
+        .when(c == F.lit(float("-inf")), F.lit("-Infinity"))
+        .otherwise(c.cast("string"))
+    )
+
+
+def json_string(c: Column) -> Column:
+    """A string as a quoted, escaped JSON string token, or null."""
+    wrapped = F.to_json(F.array(c))
+    return F.when(c.isNull(), F.lit("null")).otherwise(F.regexp_extract(wrapped, r"^\[(.*)\]$", 1))
+
+
+def json_object(fields: list[tuple[str, Column, str]]) -> Column:
+    """Build one JSON object from ``(name, column, kind)``; kind is string, long, double or boolean.
+
+    Unlike ``to_json``, doubles keep NaN as the bare token and every null is
+    written explicitly, so the text decodes back to the same values.
+    """
+    parts = []
+    for i, (name, c, kind) in enumerate(fields):
+        if kind == "string":
+            token = json_string(c)
+        elif kind == "double":
+            token = json_double(c)
+        else:
+            token = F.coalesce(c.cast("string"), F.lit("null"))
+        parts += [F.lit(("{" if i == 0 else ",") + f'"{name}":'), token]
+    return F.concat(*parts, F.lit("}"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candleworks.functions.json import json_object
 from candleworks.functions.times import from_epoch_ms
 from candleworks.schemas import DECODED_FIELDS, TRADE_FIELDS, TRADE_MESSAGE
 
@@ -71,17 +72,6 @@ def select_symbols(decoded: DataFrame, symbols: str | list[str]) -> DataFrame:
     return decoded.filter(F.col("symbol").isin(wanted))
 
 
-def _json_double(c: Column) -> Column:
-    """A double as a JSON number token: shortest round-trip text, bare NaN, null."""
-    return (
-        F.when(c.isNull(), F.lit("null"))
-        .when(F.isnan(c), F.lit("NaN"))
-        .when(c == F.lit(float("inf")), F.lit("Infinity"))
-        .when(c == F.lit(float("-inf")), F.lit("-Infinity"))
-        .otherwise(c.cast("string"))
-    )
-
-
 def encode_messages(trades_df: DataFrame) -> DataFrame:
     """Encode normalized trades as topic messages keyed by symbol.
 
@@ -89,24 +79,14 @@ def encode_messages(trades_df: DataFrame) -> DataFrame:
     the eight trade fields, with explicit nulls and NaN as the bare token, so
     that decoding it returns the same eight values.
     """
-    head = F.to_json(
-        F.struct("symbol", "trade_id", "trade_time", "is_buyer_maker", "ingest_time"),
-        {"ignoreNullFields": "false"},
-    )
-    body = F.concat(
-        F.expr("substring(head, 1, length(head) - 1)"),
-        F.lit(',"price":'), _json_double(F.col("price")),
-        F.lit(',"qty":'), _json_double(F.col("qty")),
-        F.lit(',"quote_qty":'), _json_double(F.col("quote_qty")),
-        F.lit("}"),
-    )
-    return (
-        trades_df.withColumn("head", head)
-        .select(
-            "symbol", "trade_id",
-            F.encode(F.col("symbol"), "UTF-8").alias("key"),
-            F.encode(body, "UTF-8").alias("value"),
-        )
+    kinds = {"symbol": "string", "trade_id": "long", "price": "double", "qty": "double",
+             "quote_qty": "double", "trade_time": "long", "is_buyer_maker": "boolean",
+             "ingest_time": "long"}
+    body = json_object([(name, F.col(name), kinds[name]) for name in TRADE_FIELDS])
+    return trades_df.select(
+        "symbol", "trade_id",
+        F.encode(F.col("symbol"), "UTF-8").alias("key"),
+        F.encode(body, "UTF-8").alias("value"),
     )
 
 
