@@ -42,6 +42,12 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def decode_values(messages: DataFrame) -> DataFrame:
+    """The eight trade fields of each message value, as published (epoch-ms times)."""
+    d = F.from_json(F.col("value").cast("string"), TRADE_MESSAGE).alias("d")
+    return messages.select(d).select(*[F.col(f"d.{c}").alias(c) for c in TRADE_FIELDS])
+
+
 def drop_malformed(decoded: DataFrame) -> DataFrame:
     """Keep the decoded messages whose trade_id is not null, and no others."""
     return decoded.filter(F.col("trade_id").isNotNull())
