@@ -236,3 +236,36 @@ def idle_periods(candles_df: DataFrame, min_empty_windows: int = 12) -> DataFram
                 F.timestamp_micros("start_us").alias("idle_to"),
                 "empty_windows")
     )
+
+
+def watermark_drops(decoded: DataFrame, batch_seconds: int = WINDOW_SECONDS,
+                    delay_seconds: int = WATERMARK_SECONDS) -> DataFrame:
+    """Trades a candle stream drops as late when the topic arrives in broker-time batches.
+
+    Batch k holds the messages of the k-th non-empty epoch-aligned interval of
+    ``batch_seconds`` of broker time. W(k) is the largest trade_time of
+    batches 0..k-1 minus the delay, and a trade of batch k is dropped when its
+    window ends at or before W(k-1), the watermark of the batch before. This
+    is the rule Spark applies to late rows of a windowed aggregation, stated
+    over all batches at once; ``decoded`` holds every decoded message.
+    """
+    step = batch_seconds * 1_000_000
+    batch = F.floor(F.unix_micros("broker_time") / F.lit(step)).cast("long")
+    rows = decoded.withColumn("_batch", batch)
+    trades = rows.filter(F.col("trade_id").isNotNull() & F.col("trade_time").isNotNull())
+    batches = rows.groupBy("_batch").agg(
+        F.max(F.when(F.col("trade_id").isNotNull(), F.unix_micros("trade_time"))).alias("_latest"))
+    per_hour = 3_600 // batch_seconds
+    prior = max_before(batches, "_batch", "_latest", fine=per_hour, coarse=per_hour * 24)
+    prev = previous_in_order(batches.select("_batch"), [], "_batch", per_hour)
+    thresholds = (prev.join(prior.select(F.col("_batch").alias("_pb"), "prior_max"),
+                            prev["prev__batch"] == F.col("_pb"), "inner")
+                  .filter(F.col("prior_max").isNotNull())
+                  .select("_batch", F.timestamp_micros(F.col("prior_max") - F.lit(delay_seconds * 1_000_000))
+                          .alias("watermark")))
+    return (
+        trades.join(thresholds, "_batch")
+        .withColumn("window_end", _window_end())
+        .filter(F.col("window_end") <= F.col("watermark"))
+        .select("topic_partition", "msg_offset", "symbol", "trade_id", "trade_time", "window_end", "watermark")
+    )
