@@ -20,6 +20,17 @@ def kafka_envelope(raw: DataFrame) -> DataFrame:
     )
 
 
+def _parsed(messages: DataFrame, *carry: str) -> DataFrame:
+    """Carried columns plus the eight parsed fields, parsing each value once.
+
+    The parsed struct is unpacked through a one-row generator. A filter on a
+    parsed field (such as dropping null trade ids) then stays above the parse
+    instead of being pushed below it with a second copy of ``from_json``.
+    """
+    d = F.from_json(F.col("value").cast("string"), TRADE_MESSAGE)
+    return messages.select(*carry, F.inline(F.array(d)))
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Decode message bytes against the fixed eight-field trade schema.
 
@@ -28,24 +39,15 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     its own and a wrong JSON type nulls that field alone. ``trade_time`` becomes
     a timestamp from epoch milliseconds. Envelope columns are carried.
     """
-    d = F.from_json(F.col("value").cast("string"), TRADE_MESSAGE).alias("d")
-    return messages.select("topic_partition", "msg_offset", "broker_time", d).select(
-        "topic_partition", "msg_offset", "broker_time",
-        F.col("d.symbol").alias("symbol"),
-        F.col("d.trade_id").alias("trade_id"),
-        F.col("d.price").alias("price"),
-        F.col("d.qty").alias("qty"),
-        F.col("d.quote_qty").alias("quote_qty"),
-        from_epoch_ms(F.col("d.trade_time")).alias("trade_time"),
-        F.col("d.is_buyer_maker").alias("is_buyer_maker"),
-        F.col("d.ingest_time").alias("ingest_time"),
+    return _parsed(messages, "topic_partition", "msg_offset", "broker_time").select(
+        "topic_partition", "msg_offset", "broker_time", "symbol", "trade_id", "price", "qty", "quote_qty",
+        from_epoch_ms(F.col("trade_time")).alias("trade_time"), "is_buyer_maker", "ingest_time",
     )
 
 
 def decode_values(messages: DataFrame) -> DataFrame:
     """The eight trade fields of each message value, as published (epoch-ms times)."""
-    d = F.from_json(F.col("value").cast("string"), TRADE_MESSAGE).alias("d")
-    return messages.select(d).select(*[F.col(f"d.{c}").alias(c) for c in TRADE_FIELDS])
+    return _parsed(messages).select(*TRADE_FIELDS)
 
 
 def drop_malformed(decoded: DataFrame) -> DataFrame:
@@ -98,15 +100,10 @@ def encode_messages(trades_df: DataFrame) -> DataFrame:
 
 def key_symbol_mismatches(messages: DataFrame) -> DataFrame:
     """Messages whose key text and decoded symbol differ (null-safe, exact)."""
-    d = F.from_json(F.col("value").cast("string"), TRADE_MESSAGE).alias("d")
+    keyed = messages.withColumn("key_text", F.col("key").cast("string"))
     return (
-        messages.select(
-            "topic_partition", "msg_offset",
-            F.col("key").cast("string").alias("key_text"),
-            d,
-        )
-        .select("topic_partition", "msg_offset", "key_text",
-                F.col("d.symbol").alias("symbol"), F.col("d.trade_id").alias("trade_id"))
+        _parsed(keyed, "topic_partition", "msg_offset", "key_text")
+        .select("topic_partition", "msg_offset", "key_text", "symbol", "trade_id")
         .filter(~F.col("key_text").eqNullSafe(F.col("symbol")))
     )
 
