@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.functions.numbers import change_pct, exact_sum, safe_ratio
-from candleworks.functions.times import floor_to, plus_seconds, store_key
+from candleworks.functions.times import floor_to, store_key
 from candleworks.schemas import CANDLE_FIELDS
 
 WINDOW = "5 seconds"
@@ -136,5 +136,5 @@ def rollup(candles_df: DataFrame, seconds: int = 60) -> DataFrame:
     )
 
 
-__all__ = ["candles", "candles_by_duration", "with_price_change", "store_keys", "rollup",
-           "WINDOW", "WINDOW_SECONDS", "WATERMARK_DELAY", "BAR_SECONDS", "plus_seconds"]
+__all__ = ["candles", "candles_by_duration", "with_price_change", "store_keys", "rollup", "open_close",
+           "WINDOW", "WINDOW_SECONDS", "WATERMARK_DELAY", "BAR_SECONDS"]

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from candleworks.functions.json import (
     ABSENT, comparable_value, doc_variants, field_state, json_object, lenient_value)
-from candleworks.functions.numbers import exact_avg
 from candleworks.functions.times import DOC_TIME_FORMAT, KEY_TIME_FORMAT, millis_between, floor_to, store_key
 from candleworks.schemas import CANDLE_FIELDS
 
@@ -132,5 +131,4 @@ def candle_documents(candles_df: DataFrame) -> DataFrame:
 
 
 __all__ = ["parse_writes", "write_values", "current_states", "current_documents", "replay_report",
-           "doc_id_mismatches", "latest_candles", "emit_latency_by_hour", "candle_documents",
-           "exact_avg", "TAIL_LINES"]
+           "doc_id_mismatches", "latest_candles", "emit_latency_by_hour", "candle_documents", "TAIL_LINES"]

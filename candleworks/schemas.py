@@ -35,7 +35,7 @@ DECODED_FIELDS = ENVELOPE_FIELDS + [
     "is_buyer_maker", "ingest_time",
 ]
 
-# The candle contract: eleven fields, all required in the structured table.
+# The candle schema: eleven fields, all required in the structured table.
 CANDLE = T.StructType([
     T.StructField("symbol", T.StringType(), nullable=False),
     T.StructField("window_start", T.TimestampType(), nullable=False),

@@ -7,7 +7,6 @@ directly, and nothing deletes what it did not create in the same call.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candleworks.functions.times import TAIL_TIME_FORMAT

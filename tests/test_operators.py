@@ -26,7 +26,7 @@ def ts(ms: int) -> dt.datetime:
     return dt.datetime(2024, 1, 1) + dt.timedelta(milliseconds=ms)
 
 
-def trades_x1(spark):
+def sample_trades(spark):
     rows = [("AAA", 2, 104.0, 1.0, 0), ("AAA", 1, 100.0, 2.0, 0), ("AAA", 3, 98.0, 1.0, 2500),
             ("AAA", 4, 102.0, 4.0, 4999), ("AAA", 5, 110.0, 1.0, 5000), ("AAA", 6, 120.0, 2.0, 20000),
             ("BBB", 1, 50.0, 1.0, 1000), ("BBB", 2, 40.0, 3.0, 3000)]
@@ -34,7 +34,7 @@ def trades_x1(spark):
 
 
 def test_candles_golden(spark):
-    got = {(r.symbol, r.window_start): r for r in C.with_price_change(C.candles(trades_x1(spark))).collect()}
+    got = {(r.symbol, r.window_start): r for r in C.with_price_change(C.candles(sample_trades(spark))).collect()}
     want = {
         ("AAA", ts(0)): (4, 8.0, 810.0, 101.25, 104.0, 98.0, 100.0, 102.0, 2.0),
         ("AAA", ts(5000)): (1, 1.0, 110.0, 110.0, 110.0, 110.0, 110.0, 110.0, 0.0),
@@ -62,7 +62,7 @@ def test_candles_ignore_order_and_partitioning(spark):
 
 
 def test_reports_golden(spark):
-    table = R.structured(C.candles(trades_x1(spark)))
+    table = R.structured(C.candles(sample_trades(spark)))
     summary = [tuple(r) for r in R.symbol_summary(table).collect()]
     assert summary == [("AAA", 3, 6, 110.42, 120.0, 98.0, 1160.0), ("BBB", 1, 2, 42.5, 50.0, 40.0, 170.0)]
     order = [(r.symbol, r.window_start) for r in R.most_volatile_windows(table).collect()]
