@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candleworks.operators import candles as C
+from candleworks.plans.trades import exact_sum_sql
 from candleworks.operators import quality as Q
 from candleworks.operators import reports as R
 from candleworks.operators import store as S
@@ -214,8 +215,7 @@ SELECT (SELECT COUNT(*) FROM docs)::BIGINT AS documents,
 
 
 def _exact_sum(col: str) -> str:
-    return (f"CASE WHEN COUNT(*) FILTER (WHERE isnan({col}) OR isinf({col})) > 0 THEN SUM({col}) "
-            f"ELSE CAST(SUM(CAST(CAST({col} AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE) END")
+    return exact_sum_sql(col)
 
 
 def _round(expr: str, places: int) -> str:

@@ -91,8 +91,13 @@ well_formed AS (SELECT * FROM decoded WHERE trade_id IS NOT NULL)
 
 
 def exact_sum_sql(column: str) -> str:
-    """DuckDB form of the exact double sum: decimal(38,18) of the shortest text."""
-    return f"CAST(SUM(CAST(CAST({column} AS VARCHAR) AS DECIMAL(38,18))) AS DOUBLE)"
+    """DuckDB form of the exact double sum: decimal(38,18) of each value's shortest text.
+
+    NaN, infinities and values of 1e15 or more switch to the plain double sum.
+    """
+    return (f"CASE WHEN COUNT(*) FILTER (WHERE NOT (abs({column}) < 1e15)) = 0 AND COUNT({column}) > 0 "
+            f"THEN CAST(SUM(CASE WHEN abs({column}) < 1e15 THEN CAST(CAST({column} AS VARCHAR) AS DECIMAL(38,18)) END) AS DOUBLE) "
+            f"ELSE SUM({column}) END")
 
 
 # Open and close: price at the lowest and highest trade id, a non-null copy's first.
