@@ -4,9 +4,9 @@ Few of a corpus's pre-tokens are distinct, so each distinct one is encoded once:
 
 1. Every block of documents turns its pre-tokens into positions in a vocabulary
    of its own, and writes both (the *coded* table).
-2. The vocabularies are shuffled by word. All blocks' copies of a word meet in
-   one partition, sorted, where the word is encoded once; a word has at most one
-   row per block there, however often the corpus uses it.
+2. The vocabularies are shuffled by the hash of the word, packed into one row for
+   each block and hash part. All blocks' copies of a word meet in one partition and
+   share its encoding, so a word is sent once per block, however often it is used.
 3. The ids go back to their blocks, where the positions pick them up in order.
 
 Decoding looks each id up in the table of token bytes. The vocabulary file is the
@@ -18,7 +18,7 @@ from __future__ import annotations
 import base64
 import uuid
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,17 +26,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import tiktoken
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.llm.words import blocks
+from candleworks.llm.words import blocks, hashes, text_bytes
 from candleworks.session import workspace
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 32 << 20
 PIECE_CHARS = 1 << 20
 
-_CODED = "block long, ids array<{id}>, lengths array<int>, codes binary, code int, word string"
+PARTS = 4096
+CACHED_WORDS = 1_000_000
+
+_CODED = "block long, part int, packed binary"
+_PACKING = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))
 
 
 def read_ranks(path: str) -> bytes:
@@ -84,68 +89,79 @@ def _pieces(text: str) -> Iterator[str]:
 _CUT = regex.compile(r"(?<=\S) (?=\S)")
 
 
-def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    find = regex.compile(SPLIT).findall
-    for part in blocks(batches, "text", BLOCK_BYTES):
-        vocabulary, codes, lengths = _Vocabulary(), array("I"), []
-        for text in part.column("text"):
-            before = len(codes)
-            for piece in _pieces(text.as_py() or ""):
-                codes.extend(map(vocabulary.__getitem__, find(piece)))
-            lengths.append(len(codes) - before)
-        # Rare codes are large: stored by byte rank, the upper bytes are mostly zeros.
-        planes = np.frombuffer(codes, np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
-        ids, n = part.column("id"), len(vocabulary)
-        block = uuid.uuid4().int >> 65
-        yield pa.record_batch({
-            "block": pa.array([block], pa.int64()),
-            "ids": pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
-            "lengths": pa.array([lengths], pa.list_(pa.int32())),
-            "codes": pa.array([pa.compress(planes, "zstd", asbytes=True)], pa.binary()),
-            "code": pa.nulls(1, pa.int32()), "word": pa.nulls(1, pa.string()),
-        })
-        if n:
-            yield pa.record_batch({
-                "block": pa.array(np.full(n, block)), "ids": pa.nulls(n, pa.list_(ids.type)),
-                "lengths": pa.nulls(n, pa.list_(pa.int32())), "codes": pa.nulls(n, pa.binary()),
-                "code": pa.array(np.arange(n, dtype=np.int32)), "word": pa.array(list(vocabulary), pa.string()),
-            })
-
-
-def _encode_words(ranks) -> callable:
+def _pack(**columns: pa.Array) -> bytes:
+    sink, batch = pa.BufferOutputStream(), pa.record_batch(columns)
+    with pa.ipc.new_stream(sink, batch.schema, options=_PACKING) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpack(packed: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
+
+
+def _code_words(parts: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = regex.compile(SPLIT).findall
+        for rows in blocks(batches, "text", BLOCK_BYTES):
+            vocabulary, codes, lengths = _Vocabulary(), array("I"), []
+            for text in rows.column("text"):
+                before = len(codes)
+                for piece in _pieces(text.as_py() or ""):
+                    codes.extend(map(vocabulary.__getitem__, find(piece)))
+                lengths.append(len(codes) - before)
+            spelled = pa.array(list(vocabulary), pa.string())
+            data, offsets = text_bytes(spelled)
+            part = (hashes(data, offsets[:-1], offsets[1:]) % np.uint64(parts)).astype(np.int32)
+            order = pc.sort_indices(pa.table({"part": part, "word": spelled}), [("part", "ascending"), ("word", "ascending")])
+            part, spelled = part[order], spelled.take(order)
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)] if len(part) else [0]
+
+            # Bytes of equal rank stand together: codes of frequent words are low, so the upper ones are mostly zeros.
+            planes = np.frombuffer(codes, np.uint32).view(np.uint8).reshape(-1, 4).T.ravel()
+            packed = [_pack(lists=pa.array([lengths], pa.list_(pa.int32())), planes=pa.array([planes.tobytes()], pa.binary()),
+                            ids=pa.ListArray.from_arrays(pa.array([0, rows.num_rows], pa.int32()), rows.column("id")))]
+            packed += [_pack(code=order[a:b].cast(pa.int32()), word=spelled[a:b]) for a, b in zip(cuts, cuts[1:])]
+            yield pa.record_batch({"block": pa.array(np.full(len(packed), uuid.uuid4().int >> 65)),
+                                   "part": pa.array([-1, *part[cuts[:-1]].tolist()], pa.int32()), "packed": pa.array(packed, pa.binary())})
+
+    return run
+
+
+def _encode_words(ranks: Broadcast) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(ranks.value).encode_ordinary
-        last, last_ids = None, None
+        known: dict[str, list[int]] = {}
         for batch in batches:
-            runs = pc.run_end_encode(batch.column("word"), run_end_type=pa.int32())
-            distinct = runs.values.to_pylist()
-            ids = [last_ids if word == last else encode(word) for word in distinct]
-            if distinct:
-                last, last_ids = distinct[-1], ids[-1]
-            copies = np.repeat(np.arange(len(distinct)), np.diff(runs.run_ends.to_numpy(), prepend=0))
-            yield pa.record_batch({"block": batch.column("block"), "code": batch.column("code"),
-                                   "tokens": pa.array(ids, pa.list_(pa.int32())).take(pa.array(copies))})
+            for block, packed in zip(batch.column("block"), batch.column("packed")):
+                vocabulary = _unpack(packed)
+                if len(known) > CACHED_WORDS:
+                    known.clear()
+                tokens = [known.get(word) or known.setdefault(word, encode(word)) for word in vocabulary.column("word").to_pylist()]
+                yield pa.record_batch({"block": pa.array([block.as_py()]), "packed": pa.array([
+                    _pack(code=vocabulary.column("code"), tokens=pa.array(tokens, pa.list_(pa.int32())))], pa.binary())})
 
     return run
 
 
-def _reassemble(id_name: str, id_type: pa.DataType) -> callable:
+def _reassemble(id_name: str, id_type: pa.DataType) -> Callable:
     schema = pa.schema([(id_name, id_type), ("token_ids", pa.list_(pa.int32()))])
 
-    def run(coded: pa.Table, vocabulary: pa.Table) -> pa.Table:
-        order = pc.sort_indices(vocabulary.column("code"))
-        tokens = pa.concat_arrays(vocabulary.column("tokens").take(order).chunks or [pa.array([], pa.list_(pa.int32()))])
-        out = []
-        for row in range(coded.num_rows):
-            lengths = coded.column("lengths")[row].values.to_numpy()
-            packed = pa.decompress(coded.column("codes")[row].as_buffer(), int(lengths.sum()) * 4, "zstd")
-            codes = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
-            taken = tokens.take(pa.array(codes))
-            ends = np.concatenate(([0], np.cumsum(lengths)))
-            offsets = taken.offsets.to_numpy()[ends] - taken.offsets[0].as_py()
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), taken.flatten())
-            out.append(pa.Table.from_arrays([coded.column("ids")[row].values, lists], schema=schema))
-        return pa.concat_tables(out) if out else schema.empty_table()
+    def run(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
+        rows = _unpack(texts.column("packed")[0])
+        lengths = rows.column("lists")[0].values.to_numpy()
+        planes = np.frombuffer(rows.column("planes")[0].as_buffer(), np.uint8).reshape(4, -1)
+        codes = np.ascontiguousarray(planes.T).view(np.uint32).ravel()
+        parts = [_unpack(packed) for packed in vocabulary.column("packed")]
+        tokens = pa.array([], pa.list_(pa.int32()))
+        if parts:
+            spelled = pa.Table.from_batches(parts).combine_chunks()
+            tokens = spelled.column("tokens").chunk(0).take(pc.sort_indices(spelled.column("code")))
+        taken = tokens.take(pa.array(codes))
+        ends = np.concatenate(([0], np.cumsum(lengths)))
+        offsets = taken.offsets.to_numpy()[ends] - taken.offsets[0].as_py()
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), taken.flatten())
+        return pa.Table.from_arrays([rows.column("ids")[0].values, lists], schema=schema)
 
     return run
 
@@ -160,15 +176,12 @@ def encode(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column
     spelled = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = spelled.schema["id"].dataType.simpleString()
     folder = workspace(spark, "coded")
-    (spelled.mapInArrow(_code_words, _CODED.format(id=id_type))
-     .write.option("compression", "zstd").parquet(folder))
+    parts = min(PARTS, 4 * max(1, spelled.rdd.getNumPartitions()))
+    spelled.mapInArrow(_code_words(parts), _CODED).write.parquet(folder)
     coded = spark.read.parquet(folder)
-    tokens = (
-        coded.filter("word is not null").select("block", "code", "word")
-        .repartition("word").sortWithinPartitions("word")
-        .mapInArrow(_encode_words(spark.sparkContext.broadcast(ranks)), "block long, code int, tokens array<int>")
-    )
-    texts = coded.filter("codes is not null").select("block", "ids", "lengths", "codes")
+    tokens = (coded.filter("part >= 0").select("part", "block", "packed").repartition("part")
+              .mapInArrow(_encode_words(spark.sparkContext.broadcast(ranks)), "block long, packed binary"))
+    texts = coded.filter("part < 0").select("block", "packed")
     arrow_id = pa.int64() if id_type == "bigint" else pa.int32() if id_type == "int" else pa.string()
     return texts.groupBy("block").cogroup(tokens.groupBy("block")).applyInArrow(
         _reassemble(id_column, arrow_id), f"`{id_column}` {id_type}, token_ids array<int>")
