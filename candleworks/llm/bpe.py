@@ -34,7 +34,7 @@ from candleworks.llm.words import blocks, hashes, text_bytes
 from candleworks.session import workspace
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 12 << 20
 PIECE_CHARS = 1 << 20
 
 PARTS = 4096
