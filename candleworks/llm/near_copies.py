@@ -11,8 +11,9 @@ an empty bin borrows from another one of its group. A band joins one sample from
 group; texts with an equal band are candidates.
 
 Equal texts are one node from the start. In each band's bucket, all texts are compared with
-the most and the least connected one; those still apart are compared with others in the next
-round. Only links are kept, never all pairs of a bucket.
+the best connected one, the hub, unless links found so far join them already. Buckets that
+still hold unlinked texts try their next hub in the next round. A group of copies thus costs
+a few comparisons for each text, not all its pairs.
 """
 
 from __future__ import annotations
@@ -168,9 +169,10 @@ def _verify(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
 
 
 def _link(buckets: DataFrame, texts: DataFrame, threshold: float, folder: str) -> DataFrame:
-    """Compare texts within buckets until each bucket's are linked, or further rounds link none.
+    """Compare texts within buckets until links join each bucket, or further rounds find none.
 
-    ``label`` names the group that a text is known to belong to within its bucket.
+    Texts with equal labels are known to be linked, directly or through others. A label names a
+    text by its degree and node, the best connected first, so that a hub's copies take its label at once.
     """
     spark = buckets.sparkSession
 
@@ -178,29 +180,30 @@ def _link(buckets: DataFrame, texts: DataFrame, threshold: float, folder: str) -
         table.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
-    degree = buckets.join(buckets.groupBy("band").agg(F.count("*").alias("n")), "band").groupBy("node").agg(F.sum("n").alias("degree"))
-    state = stored(buckets.join(degree, "node").withColumn("label", F.col("node")), "state-0")
-    known, idle, number = None, 0, 0
-    while idle < PATIENCE and not state.isEmpty():
+    sizes = buckets.groupBy("band").agg(F.count("*").alias("n"))
+    named = F.struct((-F.sum("n")).alias("rank"), F.col("node").alias("name"))
+    labels = stored(buckets.join(sizes, "band").groupBy("node").agg(named.alias("own")).withColumn("label", F.col("own")), "labels-0")
+    state, known, idle, number = buckets, None, 0, 0
+    while idle < PATIENCE:
         number += 1
-        member = F.struct("degree", "node", "label")
-        hubs = state.groupBy("band").agg(F.max(member).alias("high"), F.min(member).alias("low"))
-        placed = stored(state.join(hubs, "band").select("band", "node", "degree", "label", F.explode(F.array("high", "low")).alias("hub"))
-                        .select("band", "node", "degree", "label", F.col("hub.node").alias("hub"), F.col("hub.label").alias("hub_label")), f"placed-{number}")
-        pairs = placed.filter("label != hub_label").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+        placed = state.join(labels, "node")
+        hubs = placed.groupBy("band").agg(F.min(F.struct("own", "label")).alias("hub"), F.min("label").alias("one"),
+                                          F.max("label").alias("other")).filter("one != other").select("band", "hub")
+        placed = stored(placed.join(hubs, "band").filter("own != hub.own"), f"placed-{number}")
+        if placed.isEmpty():
+            break
+        hub = F.col("hub.own.name")
+        pairs = placed.filter("label != hub.label").select(F.least("node", hub).alias("a"), F.greatest("node", hub).alias("b")).distinct()
         pairs = pairs if known is None else pairs.join(known, ["a", "b"], "left_anti")
         tested = stored(_verify(pairs, texts, threshold), f"tested-{number}")
         known = tested if known is None else known.union(tested)
         idle = idle + 1 if tested.filter("near").isEmpty() else 0
-        near = known.filter("near").select(F.col("a").alias("x"), F.col("b").alias("y"))
-        near = near.union(near.select("y", "x"))
-        joined = placed.join(near, (F.col("node") == F.col("x")) & (F.col("hub") == F.col("y")), "left")
-        later = (joined.groupBy("band", "node", "degree", "label")
-                 .agg(F.max(F.when(F.col("x").isNotNull(), F.col("hub_label"))).alias("joins"), F.bool_or(F.col("node") == F.col("hub")).alias("is_hub"))
-                 .select("band", "node", "degree", F.coalesce("joins", "label").alias("label"), "is_hub"))
-        later = stored(later.filter("not is_hub").drop("is_hub"), f"left-{number}")
-        apart = later.groupBy("band").agg(F.min("label").alias("one"), F.max("label").alias("other")).filter("one != other").select("band")
-        state = stored(later.join(apart, "band"), f"state-{number}")
+        state = placed.select("band", "node")
+
+        of = lambda end: labels.select(F.col("node").alias(end), F.col("label").alias(f"of_{end}"))
+        joined = known.filter("near").join(of("a"), "a").join(of("b"), "b").filter("of_a != of_b")
+        better = joined.groupBy(F.greatest("of_a", "of_b").alias("label")).agg(F.min(F.least("of_a", "of_b")).alias("better"))
+        labels = stored(labels.join(better, "label", "left").select("node", "own", F.coalesce("better", "label").alias("label")), f"labels-{number}")
     return spark.createDataFrame([], "a binary, b binary") if known is None else known.filter("near").select("a", "b")
 
 
