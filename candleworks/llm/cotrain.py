@@ -172,12 +172,13 @@ def fit(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS,
     known = labels.select(F.col("doc_id").alias("labelled"), F.col("good").cast("double").alias("good")).dropna().dropDuplicates(["labelled"])
     picked = known.orderBy(F.xxhash64("labelled"), "labelled").limit(labelled_rows)
     columns = ["doc_id", "text", "lang", "source", "n_chars"]
+    docs = docs.select(*columns)
     labelled = docs.join(F.broadcast(picked), F.col("doc_id") == F.col("labelled")).select(*columns, "good")
     if labelled.agg(F.count_distinct("good")).first()[0] < 2:
         return None
     telling = telling_words(labelled)
     others = docs.join(known, F.col("doc_id") == F.col("labelled"), "left_anti").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(unlabelled_rows)
-    free = docs.select(*columns).join(F.broadcast(others.distinct()), "doc_id").select(*columns, F.lit(None).cast("double").alias("good"))
+    free = docs.join(F.broadcast(others.distinct()), "doc_id").select(*columns, F.lit(None).cast("double").alias("good"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches, "text"):

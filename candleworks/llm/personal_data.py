@@ -157,7 +157,7 @@ def _apply(docs: DataFrame, text_column: str, added: str, make: Callable) -> Dat
             marked, disguised = _candidates(column)
             spans = [find_all(column[i].as_py(), bool(disguised[i])) if marked[i] or disguised[i] else []
                      for i in range(len(column))]
-            columns = {f.name: part.column(f.name) for f in kept} | {name: make(column, spans)}
+            columns = {f.name: part.column(f.name) for f in kept if f.name != name} | {name: make(column, spans)}
             yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     types = [f"`{f.name}` {f.dataType.simpleString()}" for f in kept if f.name != name]
