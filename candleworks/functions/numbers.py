@@ -10,25 +10,22 @@ from pyspark.sql import functions as F
 # same whatever the partitioning or arrival order of its trades.
 EXACT_SUM_TYPE = "decimal(38,18)"
 
-# Magnitude below which a value goes through the exact path. Larger values,
-# NaN and infinities are summed as plain doubles.
-_EXACT_LIMIT = 1e15
+# Magnitude below which a value's decimal digits are summed exactly. A total of such
+# values fits the fixed-point type up to 1e11 rows.
+_EXACT_LIMIT = 1e9
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Order-independent sum of a double column, as a double.
+    """Sum of a double column, as a double, that keeps very small and very large values.
 
-    Finite values below 1e15 are summed as ``decimal(38,18)`` and the total is
-    rounded once to a double. If any value is NaN, infinite or huge, or the
-    fixed-point total overflows, the plain double sum is returned instead, so
-    NaN and infinity propagate as in double arithmetic. Nulls are skipped; all
-    nulls give null.
+    The first 18 decimals of each value below 1e9 are summed as ``decimal(38,18)``, in any
+    order with the same result. What this type can't hold (further decimals, larger values,
+    NaN and infinities) is summed as doubles and added. Nulls are skipped; all nulls give null.
     """
     c = F.col(c) if isinstance(c, str) else c
-    in_range = F.abs(c) < F.lit(_EXACT_LIMIT)
-    fixed = F.try_sum(F.when(in_range, c.cast(EXACT_SUM_TYPE)))
-    other = F.max(F.when(~in_range, F.lit(1)))
-    return F.when(other.isNull() & fixed.isNotNull(), fixed.cast("double")).otherwise(F.sum(c))
+    fixed = F.when(F.abs(c) < F.lit(_EXACT_LIMIT), c.cast(EXACT_SUM_TYPE))
+    rest = F.when(fixed.isNotNull(), c - fixed.cast("double")).otherwise(c)
+    return F.coalesce(F.sum(fixed).cast("double"), F.lit(0.0)) + F.sum(rest)
 
 
 def exact_avg(c: Column | str) -> Column:

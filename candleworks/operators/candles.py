@@ -24,9 +24,7 @@ BAR_SECONDS = (60, 3_600, 86_400)
 def open_close(price: str = "price", order: str = "trade_id") -> list:
     """Open and close prices: the price at the lowest and highest ``order``.
 
-    Ordered by trade id, not time: ids are strictly increasing per symbol
-    while several trades can share one millisecond. When copies of that trade
-    disagree, a non-null price wins, so the result does not depend on which
+    When copies of that trade disagree, a non-null price wins, so the result does not depend on which
     copy arrived first; the price is null only when every copy's is null.
     All parts are hash-aggregate friendly.
     """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -25,8 +26,8 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the session names none (a local run or a test) is a fresh
-    scratch folder created and registered as the checkpoint folder.
+    A local session that names none gets a fresh scratch folder, registered as its
+    checkpoint folder. On a cluster, executors could not share such a folder, so that is an error.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None)
     if not root:
@@ -34,6 +35,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = jsc.sc().getCheckpointDir()
         root = current.get() if current.isDefined() else None
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="candleworks-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set(_CHECKPOINT_KEY, root)

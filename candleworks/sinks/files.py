@@ -14,6 +14,8 @@ from candleworks.schemas import CANDLE, CANDLE_FIELDS, STRUCTURED, STRUCTURED_FI
 
 # CSV times carry their zone and full precision so they read back unchanged.
 CSV_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Null has a mark of its own, so that an empty string stays one.
+CSV_NULL = "\\N"
 
 
 def write_partitioned_parquet(table: DataFrame, path: str, by: str = "symbol") -> None:
@@ -42,12 +44,13 @@ def read_partitioned_parquet(spark: SparkSession, path: str, by: str = "symbol",
 def write_csv(table: DataFrame, path: str, single_file: bool = False) -> None:
     """Write CSV with a header; one file only when asked, else one per task."""
     out = table.coalesce(1) if single_file else table
-    (out.write.mode("overwrite").option("header", True)
+    (out.write.mode("overwrite").option("header", True).option("nullValue", CSV_NULL)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .option("timestampFormat", CSV_TIME_FORMAT).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType = STRUCTURED) -> DataFrame:
-    return (spark.read.option("header", True).option("timestampFormat", CSV_TIME_FORMAT)
+    return (spark.read.option("header", True).option("nullValue", CSV_NULL).option("timestampFormat", CSV_TIME_FORMAT)
             .option("mode", "FAILFAST").schema(schema).csv(path))
 
 

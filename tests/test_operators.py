@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from candleworks.functions.numbers import exact_sum
 from candleworks.operators import audits as A
 from candleworks.operators import candles as C
 from candleworks.operators import ingest as I
@@ -17,6 +20,8 @@ from candleworks.operators import quality as Q
 from candleworks.operators import reports as R
 from candleworks.operators import sequences as SEQ
 from candleworks.operators import store as S
+from candleworks.session import checkpoint_root
+from candleworks.sinks import files
 
 T0 = 1704067200000  # 2024-01-01 00:00:00 UTC in epoch ms
 TRADE_DDL = "symbol string, trade_id long, price double, qty double, quote_qty double, trade_time timestamp"
@@ -256,3 +261,36 @@ def test_quantiles_within_rank_error(spark):
         lo, hi = exact.index(got) + 1, len(exact) - exact[::-1].index(got)
         assert min(abs(target - lo), abs(target - hi)) <= 0.01 * len(exact) or lo <= target <= hi
     assert r.max_ms == max(values) and r.trades == len(values)
+
+
+def test_mixed_pages_lose_no_trade(spark):
+    good = '{"a":7,"p":"1.5","q":"2","T":1000,"m":true}'
+    bodies = [f"[5, {good}]", f"[[1], {good}]", "[1,2]", f"[{good}, null]", '[{"a":8,"p":1.5,"q":"2","T":1000,"m":true}]', '[{"a":"9"}]']
+    pages = spark.createDataFrame([(i, "S", 1, 200, b) for i, b in enumerate(bodies)],
+                                  "page_id long, symbol string, ingest_time long, http_status int, body string")
+    records = I.explode_trade_pages(pages)
+    assert records.count() == 10
+    assert sorted(r.page_id for r in I.normalize_records(records).collect()) == [0, 1, 3]
+    rejects = sorted((r.page_id, r.trade_id, r.reason) for r in I.quarantine_raw_records(pages).collect() if r.page_id > 3)
+    assert rejects == [(4, 8, "bad_price"), (5, None, "no_trade_id")]
+
+
+@pytest.mark.parametrize("values", [[1e-13, 1.2345678901234e-13], [1e-20], [1e16, 1.0, 0.5], [1e300, 1.0], [0.1] * 10, [-2.5, None], [float("nan"), 1.0]])
+def test_exact_sum_keeps_small_and_large_values(spark, values):
+    total = spark.createDataFrame([(v,) for v in values], "v double").agg(exact_sum("v")).first()[0]
+    assert total == pytest.approx(math.fsum(v for v in values if v is not None), rel=1e-15, nan_ok=True)
+    assert spark.createDataFrame([(None,)], "v double").agg(exact_sum("v")).first()[0] is None
+
+
+def test_csv_keeps_spaces_and_empty_symbols(spark, tmp_path):
+    rows = [(" A",), ("B ",), ("",), (None,), ("001",)]
+    table = spark.createDataFrame([(*r, 1.5) for r in rows], "symbol string, open double")
+    files.write_csv(table, f"{tmp_path}/csv")
+    assert {r.symbol for r in files.read_csv(spark, f"{tmp_path}/csv", table.schema).collect()} == {r[0] for r in rows}
+
+
+def test_cluster_needs_a_shared_folder():
+    context = SimpleNamespace(master="spark://host:7077", _jsc=SimpleNamespace(sc=lambda: SimpleNamespace(
+        getCheckpointDir=lambda: SimpleNamespace(isDefined=lambda: False))))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
