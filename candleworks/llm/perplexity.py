@@ -101,16 +101,22 @@ def _sorted_array(table: DataFrame, order: int) -> tuple[np.ndarray, np.ndarray]
 
 def fit(docs: DataFrame, text_column: str = "text") -> Model:
     """Count every text's n-grams and smooth them."""
-    counted = (docs.select(F.col(text_column).alias("text")).mapInArrow(_count_grams, "gram long, n long")
-               .groupBy("gram").agg(F.sum("n").alias("n")))
-    folder = workspace(docs.sparkSession, "grams")
-    counted.write.parquet(folder)
-    orders = [docs.sparkSession.read.parquet(folder)]
-    for bits in (24, 16, 8):  # below the highest order, an n-gram counts once for each byte seen before it
-        orders.insert(0, orders[0].groupBy(F.col("gram").bitwiseAND((1 << bits) - 1).alias("gram")).agg(F.count("*").alias("n")))
+    spark = docs.sparkSession
+    folder = workspace(spark, "grams")
+
+    def stored(table: DataFrame, name: str) -> DataFrame:
+        table.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    counted = docs.select(F.col(text_column).alias("text")).mapInArrow(_count_grams, "gram long, n long")
+    orders = [stored(counted.groupBy("gram").agg(F.sum("n").alias("n")), f"counts-{ORDER}")]
+    for order in range(ORDER - 1, 0, -1):  # below the highest order, an n-gram counts once for each byte seen before it
+        suffix = F.col("gram").bitwiseAND((1 << 8 * order) - 1).alias("gram")
+        orders.insert(0, stored(orders[0].groupBy(suffix).agg(F.count("*").alias("n")), f"counts-{order}"))
     grams, backoffs, lower = [], [], None
     for order, counts in enumerate(orders, 1):
-        lower, contexts = _smoothed(counts, lower, 8 * order)
+        found, contexts = _smoothed(counts, lower, 8 * order)
+        lower = stored(found, f"smoothed-{order}")
         grams.append(_sorted_array(lower, order))
         backoffs.append(_sorted_array(contexts, order - 1))
     return Model(grams, backoffs)

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 2 << 20
 SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
