@@ -78,18 +78,17 @@ def shingle_rows(column: pa.Array) -> Shingles:
 
 
 def count_frequencies(docs: DataFrame) -> Frequencies:
-    """Sum the bins of all partitions in a tree, on the executors."""
+    """Count on the executors; at most one row for each bin comes back."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((1 << FREQUENCY_BITS) + 1, np.int64)
         for part in blocks(batches, "text", BLOCK_BYTES):
             found = shingle_rows(part.column("text"))
-            counts[:-1] += np.bincount(found.hash >> np.uint64(64 - FREQUENCY_BITS), minlength=len(counts) - 1)
-            counts[-1] += len(np.unique(found.row))
-        yield pa.record_batch({"counts": pa.array([counts.tobytes()], pa.binary())})
+            seen, count = np.unique(found.hash >> np.uint64(64 - FREQUENCY_BITS), return_counts=True)
+            yield pa.record_batch({"bin": np.append(seen.astype(np.int64), -1), "n": np.append(count, len(np.unique(found.row)))})
 
-    parts = docs.select("text").mapInArrow(run, "counts binary").rdd.map(lambda row: np.frombuffer(row.counts, np.int64))
-    total = parts.treeReduce(np.add) if parts.getNumPartitions() else np.zeros((1 << FREQUENCY_BITS) + 1, np.int64)
-    return Frequencies(int(total[-1]), total[:-1])
+    total = docs.select("text").mapInArrow(run, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros((1 << FREQUENCY_BITS) + 1, np.int64)
+    counts[total.column("bin").to_numpy()] = total.column("n").to_numpy()
+    return Frequencies(int(counts[-1]), counts[:-1])
 
 
 def _uniform(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
