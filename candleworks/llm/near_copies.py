@@ -11,9 +11,10 @@ an empty bin borrows from another one of its group. A band joins one sample from
 group; texts with an equal band are candidates.
 
 Equal texts are one node from the start. In each band's bucket, all texts are compared with
-the best connected one, the hub, unless links found so far join them already. Buckets that
-still hold unlinked texts try their next hub in the next round. A group of copies thus costs
-a few comparisons for each text, not all its pairs.
+the best connected one, the hub, unless links found so far join them already. Texts outside the
+hub's group are also compared with one of their own, so a smaller group beside a large one is found
+too. Buckets that still hold unlinked texts try their next hubs in the next round. A group of copies
+thus costs a few comparisons for each text, not all its pairs.
 """
 
 from __future__ import annotations
@@ -186,18 +187,20 @@ def _link(buckets: DataFrame, texts: DataFrame, threshold: float, folder: str) -
     while idle < PATIENCE:
         number += 1
         placed = state.join(labels, "node")
-        hubs = placed.groupBy("band").agg(F.min(F.struct("own", "label")).alias("hub"), F.min("label").alias("one"),
-                                          F.max("label").alias("other")).filter("one != other").select("band", "hub")
+        hubs = placed.groupBy("band").agg(F.min(F.struct("own", "label")).alias("hub"), F.min("label").alias("largest"),
+                                          F.max(F.struct("label", "own")).alias("outer")).filter("largest != outer.label")
         placed = stored(placed.join(hubs, "band").filter("own != hub.own"), f"placed-{number}")
         if placed.isEmpty():
             break
-        hub = F.col("hub.own.name")
-        pairs = placed.filter("label != hub.label").select(F.least("node", hub).alias("a"), F.greatest("node", hub).alias("b")).distinct()
+        with_hub = F.when(F.expr("label != hub.label"), F.col("hub.own.name"))
+        with_outer = F.when(F.expr("label != outer.label and label != largest"), F.col("outer.own.name"))
+        pairs = (placed.select("node", F.explode(F.array_compact(F.array(with_hub, with_outer))).alias("other"))
+                 .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
         pairs = pairs if known is None else pairs.join(known, ["a", "b"], "left_anti")
         tested = stored(_verify(pairs, texts, threshold), f"tested-{number}")
         known = tested if known is None else known.union(tested)
         idle = idle + 1 if tested.filter("near").isEmpty() else 0
-        state = placed.select("band", "node")
+        state = placed.filter("own != outer.own").select("band", "node")
 
         of = lambda end: labels.select(F.col("node").alias(end), F.col("label").alias(f"of_{end}"))
         joined = known.filter("near").join(of("a"), "a").join(of("b"), "b").filter("of_a != of_b")
