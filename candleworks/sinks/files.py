@@ -6,11 +6,13 @@ directly, and nothing deletes what it did not create in the same call.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candleworks.functions.times import TAIL_TIME_FORMAT
-from candleworks.schemas import CANDLE, CANDLE_FIELDS, STRUCTURED, STRUCTURED_FIELDS
+from candleworks.schemas import CANDLE, CANDLE_FIELDS, STRUCTURED
 
 # CSV times carry their zone and full precision so they read back unchanged.
 CSV_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -23,22 +25,26 @@ def write_partitioned_parquet(table: DataFrame, path: str, by: str = "symbol") -
 
     ``repartition(by)`` sends every row of a value to one task, which writes
     that value's single file; several values share a task, so the task count
-    stays at the shuffle partition count, not the number of symbols.
+    stays at the shuffle partition count, not the number of symbols. The directories
+    are named by a copy, ``<by>_key``, because a directory name can't tell an empty
+    value from null, or ``001`` from ``1``; the column itself stays in the files.
     """
-    table.repartition(by).write.mode("overwrite").partitionBy(by).parquet(path)
+    key = f"{by}_key"
+    (table.repartition(by).withColumn(key, F.col(by)).write.mode("overwrite")
+        .option("partitionOverwriteMode", "static").partitionBy(key).parquet(path))
 
 
-def read_partitioned_parquet(spark: SparkSession, path: str, by: str = "symbol",
-                             columns: list[str] = STRUCTURED_FIELDS) -> DataFrame:
-    """Read the table back with the schema its files carry.
+def read_partitioned_parquet(spark: SparkSession, path: str, schema: T.StructType = STRUCTURED) -> DataFrame:
+    """Read the columns of ``schema`` back with the types that the files carry.
 
-    The data columns' types come from the files. Partition values are text in
-    directory names, so the partition column is read as a string even when a
-    value looks numeric, such as ``001``.
+    An empty table has no files; it is read back as no rows of ``schema``.
     """
-    found = spark.read.parquet(path).schema
-    fields = [f if f.name != by else T.StructField(by, T.StringType(), True) for f in found.fields]
-    return spark.read.schema(T.StructType(fields)).parquet(path).select(*columns)
+    try:
+        return spark.read.parquet(path).select(*schema.names)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def write_csv(table: DataFrame, path: str, single_file: bool = False) -> None:

@@ -12,9 +12,11 @@ restart resumes where the last committed batch ended.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from threading import Condition
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from candleworks.operators import candles as C
 from candleworks.operators import messages as M
@@ -23,6 +25,11 @@ from candleworks.sinks import files
 
 QUERY_NAME = "trade-candles"
 TRIGGER = "5 seconds"
+# Spark reports a query's end right after its last progress; longer silence means the report is lost.
+REPORT_SECONDS = 60
+
+# A write of a candle document in the store's log.
+STORE_LOG = "doc_id string, batch_id long, written_at timestamp, doc string"
 
 
 def topic_stream(spark: SparkSession, path: str | None = None, servers: str | None = None,
@@ -104,14 +111,54 @@ def start(candles: DataFrame, sinks: CandleSinks, checkpoint: str, available_now
     return writer.start()
 
 
+class ProgressLog(StreamingQueryListener):
+    """Keeps the progress of every micro-batch; a query itself remembers only its latest ones."""
+
+    def __init__(self) -> None:
+        self.updates: dict[str, list] = {}
+        self.ended: set[str] = set()
+        self.changed = Condition()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        self.updates.setdefault(str(event.progress.runId), []).append(event.progress)
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        with self.changed:
+            self.ended.add(str(event.runId))
+            self.changed.notify_all()
+
+    def of(self, query) -> list:
+        """All progress of a query that has stopped, once its end is reported too."""
+        run = str(query.runId)
+        with self.changed:
+            if not self.changed.wait_for(lambda: run in self.ended, REPORT_SECONDS):
+                raise TimeoutError(f"the end of stream {run} was not reported")
+        return self.updates.get(run, [])
+
+
 def run_available(spark: SparkSession, source: str, base: str, checkpoint: str | None = None,
-                  sinks: CandleSinks | None = None):
-    """Process everything available at ``source`` and stop; returns (query progress, sinks)."""
+                  sinks: CandleSinks | None = None, max_files_per_trigger: int | None = None):
+    """Process everything available at ``source`` and stop; returns (progress of every batch, sinks).
+
+    The store exists afterwards even if no window has closed.
+    """
     sinks = sinks or CandleSinks(f"{base}/store", f"{base}/tail")
-    query = start(candle_stream(topic_stream(spark, source)), sinks, checkpoint or f"{base}/checkpoint",
-                  available_now=True)
-    query.awaitTermination()
-    return query.recentProgress, sinks
+    files.append_table(spark.createDataFrame([], STORE_LOG), sinks.store_path)
+    log = ProgressLog()
+    spark.streams.addListener(log)
+    try:
+        query = start(candle_stream(topic_stream(spark, source, max_files_per_trigger=max_files_per_trigger)), sinks,
+                      checkpoint or f"{base}/checkpoint", available_now=True)
+        query.awaitTermination()
+        return log.of(query), sinks
+    finally:
+        spark.streams.removeListener(log)
 
 
 def progress_rows(progress: list, sinks: CandleSinks) -> list[tuple[int, int, int, int]]:

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from candleworks.operators import audits as A
 from candleworks.operators import messages as M
 from candleworks.operators import store as S
+from candleworks.sinks import files
 from candleworks.streaming import candle_stream as CS
 
 T0 = 1704067200000  # 2024-01-01 00:00:00 UTC in epoch ms
@@ -81,3 +82,37 @@ def test_restart_resumes_watermark_and_open_windows(spark):
     land(landing, [[("A", 3, 117), ("A", 4, 140)]], start_offset=offset, first=1)
     run(spark, landing, base, sinks, max_files=None)
     assert store_windows(spark, sinks) == {("A", 100, 1), ("A", 115, 2)}
+
+
+def test_every_batch_is_reported(spark):
+    base = tempfile.mkdtemp(prefix="stream-progress-")
+    landing = os.path.join(base, "landing")
+    os.makedirs(landing)
+    land(landing, [[("A", k, 100 + 10 * k)] for k in range(5)])
+    remembered = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(remembered)
+    spark.conf.set(remembered, 2)
+    try:
+        progress, sinks = CS.run_available(spark, landing, base, max_files_per_trigger=1)
+    finally:
+        spark.conf.set(remembered, before)
+    rows = CS.progress_rows(progress, sinks)
+    assert [r[0] for r in rows] == list(range(len(rows))) and sum(r[1] for r in rows) == 5
+
+
+def test_stream_without_closed_windows_leaves_an_empty_store(spark):
+    base = tempfile.mkdtemp(prefix="stream-open-")
+    landing = os.path.join(base, "landing")
+    os.makedirs(landing)
+    land(landing, [[("A", 1, 101)]])
+    _, sinks = CS.run_available(spark, landing, base)
+    assert store_windows(spark, sinks) == set()
+
+
+def test_partitioned_table_keeps_odd_symbols_and_may_be_empty(spark):
+    base = tempfile.mkdtemp(prefix="export-")
+    table = spark.createDataFrame([("001", 1), ("", 2), (None, 3), (" A", 4)], "symbol string, n int")
+    files.write_partitioned_parquet(table, f"{base}/table")
+    assert sorted(files.read_partitioned_parquet(spark, f"{base}/table", table.schema).collect(), key=lambda r: r.n) == table.collect()
+    files.write_partitioned_parquet(table.filter("n > 9"), f"{base}/table")
+    assert files.read_partitioned_parquet(spark, f"{base}/table", table.schema).collect() == []
