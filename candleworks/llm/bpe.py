@@ -30,11 +30,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.llm.words import blocks, hashes, text_bytes
+from candleworks.llm.words import BATCH_BYTES, blocks, bound_batches, hashes, text_bytes
 from candleworks.session import workspace
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 12 << 20
 PIECE_CHARS = 1 << 20
 
 PARTS = 4096
@@ -103,7 +102,7 @@ def _unpack(packed: pa.Scalar) -> pa.RecordBatch:
 def _code_words(parts: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find = regex.compile(SPLIT).findall
-        for rows in blocks(batches, "text", BLOCK_BYTES):
+        for rows in blocks(batches, "text", BATCH_BYTES):
             vocabulary, codes, lengths = _Vocabulary(), array("I"), []
             for text in rows.column("text"):
                 before = len(codes)
@@ -173,6 +172,7 @@ def encode(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column
     null or empty text has no tokens; special tokens' strings are ordinary text.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     spelled = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = spelled.schema["id"].dataType.simpleString()
     folder = workspace(spark, "coded")

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.llm.components import connected_components
-from candleworks.llm.words import blocks, hashes, mix, shingles, text_bytes, words
+from candleworks.llm.words import blocks, bound_batches, hashes, mix, shingles, text_bytes, words
 from candleworks.session import workspace
 
 SHINGLE_WORDS = 5
@@ -38,7 +38,7 @@ BINS = 32
 FREQUENCY_BITS = 20
 LEAST_WEIGHT = 2.5
 PATIENCE = 2
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _ROW = np.uint64(0xD6E8FEB86659FD93)
 _GROUP_SEEDS = np.random.default_rng(11).integers(0, 2**64, GROUPS, dtype=np.uint64)
@@ -159,7 +159,7 @@ def _sketch(docs: DataFrame, shared) -> DataFrame:
 def _verify(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """``a``, ``b`` and whether they are ``near``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in blocks(batches, "text_a", BLOCK_BYTES // 4):
+        for part in blocks(batches, "text_a", BLOCK_BYTES // 2):
             near = similarity(part.column("text_a"), part.column("text_b")) >= threshold
             yield pa.record_batch({"a": part.column("a"), "b": part.column("b"), "near": near})
 
@@ -216,6 +216,7 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     own. Repeated rows share a class.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     folder = workspace(spark, "near-copies")
     text = F.coalesce(F.col(text_column), F.lit(""))
     rows = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.unhex(F.md5(text)).alias("node"))

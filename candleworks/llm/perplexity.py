@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candleworks.llm.words import (blocks, counts_by_row, hashes, mix, runs, shingles, sums_by_row, text_bytes,
+from candleworks.llm.words import (blocks, bound_batches, counts_by_row, hashes, mix, runs, shingles, sums_by_row, text_bytes,
                                    words)
 from candleworks.session import workspace
 
@@ -102,6 +102,7 @@ def _sorted_array(table: DataFrame, order: int) -> tuple[np.ndarray, np.ndarray]
 def fit(docs: DataFrame, text_column: str = "text") -> Model:
     """Count every text's n-grams and smooth them."""
     spark = docs.sparkSession
+    bound_batches(spark)
     folder = workspace(spark, "grams")
 
     def stored(table: DataFrame, name: str) -> DataFrame:

@@ -15,8 +15,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 8 << 20
 SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -31,6 +33,16 @@ class Spans(NamedTuple):
     row: np.ndarray
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Pass rows to Python at most 8 MB at a time, unless the session has a limit of its own.
+
+    Both sides of every task hold a batch, and Spark's 64 MB are much beside a small executor's memory.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if key not in spark.conf.getAll:
+        spark.conf.set(key, str(BATCH_BYTES))
+
+
 def blocks(batches: Iterator[pa.RecordBatch], column: str,
            max_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices of the batches with about ``max_bytes`` of text each, one row at least."""
