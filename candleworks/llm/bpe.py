@@ -34,6 +34,8 @@ from candleworks.llm.words import BATCH_BYTES, blocks, bound_batches, hashes, te
 from candleworks.session import workspace
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+BLOCK_BYTES = 24 << 20
+OUTPUT_ROWS = 1000
 PIECE_CHARS = 1 << 20
 
 PARTS = 4096
@@ -99,30 +101,49 @@ def _unpack(packed: pa.Scalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(packed.as_buffer()).read_next_batch()
 
 
+class _Block:
+    """Texts as positions in a vocabulary of their own."""
+
+    def __init__(self) -> None:
+        self.vocabulary, self.codes, self.lengths, self.ids, self.n_bytes = _Vocabulary(), array("I"), [], [], 0
+
+    def add(self, rows: pa.RecordBatch, find: Callable[[str], list[str]]) -> None:
+        for text in rows.column("text"):
+            before = len(self.codes)
+            for piece in _pieces(text.as_py() or ""):
+                self.codes.extend(map(self.vocabulary.__getitem__, find(piece)))
+            self.lengths.append(len(self.codes) - before)
+        self.ids.append(rows.column("id"))
+        self.n_bytes += rows.column("text").nbytes
+
+    def packed(self, parts: int) -> pa.RecordBatch:
+        """A row with the positions, as part -1, and one for each hash part of the vocabulary."""
+        spelled = pa.array(list(self.vocabulary), pa.string())
+        data, offsets = text_bytes(spelled)
+        part = (hashes(data, offsets[:-1], offsets[1:]) % np.uint64(parts)).astype(np.int32)
+        order = pc.sort_indices(pa.table({"part": part, "word": spelled}), [("part", "ascending"), ("word", "ascending")])
+        part, spelled = part[order], spelled.take(order)
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)] if len(part) else [0]
+
+        # Bytes of equal rank stand together: codes of frequent words are low, so the upper ones are mostly zeros.
+        planes = np.frombuffer(self.codes, np.uint32).view(np.uint8).reshape(-1, 4).T.ravel()
+        packed = [_pack(lists=pa.array([self.lengths], pa.list_(pa.int32())), planes=pa.array([planes.tobytes()], pa.binary()),
+                        ids=pa.ListArray.from_arrays(pa.array([0, len(self.lengths)], pa.int32()), pa.concat_arrays(self.ids)))]
+        packed += [_pack(code=order[a:b].cast(pa.int32()), word=spelled[a:b]) for a, b in zip(cuts, cuts[1:])]
+        return pa.record_batch({"block": pa.array(np.full(len(packed), uuid.uuid4().int >> 65)),
+                                "part": pa.array([-1, *part[cuts[:-1]].tolist()], pa.int32()), "packed": pa.array(packed, pa.binary())})
+
+
 def _code_words(parts: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = regex.compile(SPLIT).findall
+        find, block = regex.compile(SPLIT).findall, _Block()
         for rows in blocks(batches, "text", BATCH_BYTES):
-            vocabulary, codes, lengths = _Vocabulary(), array("I"), []
-            for text in rows.column("text"):
-                before = len(codes)
-                for piece in _pieces(text.as_py() or ""):
-                    codes.extend(map(vocabulary.__getitem__, find(piece)))
-                lengths.append(len(codes) - before)
-            spelled = pa.array(list(vocabulary), pa.string())
-            data, offsets = text_bytes(spelled)
-            part = (hashes(data, offsets[:-1], offsets[1:]) % np.uint64(parts)).astype(np.int32)
-            order = pc.sort_indices(pa.table({"part": part, "word": spelled}), [("part", "ascending"), ("word", "ascending")])
-            part, spelled = part[order], spelled.take(order)
-            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)] if len(part) else [0]
-
-            # Bytes of equal rank stand together: codes of frequent words are low, so the upper ones are mostly zeros.
-            planes = np.frombuffer(codes, np.uint32).view(np.uint8).reshape(-1, 4).T.ravel()
-            packed = [_pack(lists=pa.array([lengths], pa.list_(pa.int32())), planes=pa.array([planes.tobytes()], pa.binary()),
-                            ids=pa.ListArray.from_arrays(pa.array([0, rows.num_rows], pa.int32()), rows.column("id")))]
-            packed += [_pack(code=order[a:b].cast(pa.int32()), word=spelled[a:b]) for a, b in zip(cuts, cuts[1:])]
-            yield pa.record_batch({"block": pa.array(np.full(len(packed), uuid.uuid4().int >> 65)),
-                                   "part": pa.array([-1, *part[cuts[:-1]].tolist()], pa.int32()), "packed": pa.array(packed, pa.binary())})
+            block.add(rows, find)
+            if block.n_bytes >= BLOCK_BYTES:
+                yield block.packed(parts)
+                block = _Block()
+        if block.lengths:
+            yield block.packed(parts)
 
     return run
 
@@ -160,7 +181,8 @@ def _reassemble(id_name: str, id_type: pa.DataType) -> Callable:
         ends = np.concatenate(([0], np.cumsum(lengths)))
         offsets = taken.offsets.to_numpy()[ends] - taken.offsets[0].as_py()
         lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), taken.flatten())
-        return pa.Table.from_arrays([rows.column("ids")[0].values, lists], schema=schema)
+        table = pa.Table.from_arrays([rows.column("ids")[0].values, lists], schema=schema)
+        return pa.Table.from_batches(table.to_batches(max_chunksize=OUTPUT_ROWS), schema)
 
     return run
 
