@@ -10,11 +10,11 @@ weighted Jaccard similarity. Each shingle competes in one bin of each of four gr
 an empty bin borrows from another one of its group. A band joins one sample from each
 group; texts with an equal band are candidates.
 
-Equal texts are one node from the start. In each band's bucket, all texts are compared with
-the best connected one, the hub, unless links found so far join them already. Texts outside the
-hub's group are also compared with one of their own, so a smaller group beside a large one is found
-too. Buckets that still hold unlinked texts try their next hubs in the next round. A group of copies
-thus costs a few comparisons for each text, not all its pairs.
+Equal texts are one node from the start. Twice, all texts of each band's bucket are compared with
+the best connected one, the hub, unless links found so far join them already, so a group of copies
+costs a few comparisons for each text. In buckets that still hold texts of several groups, every text
+is then compared with all texts of other groups: pieces of the bucket meet in pairs, and one matrix
+product counts what all texts of two pieces share. So every candidate pair is compared or joined.
 """
 
 from __future__ import annotations
@@ -37,8 +37,11 @@ GROUPS = 4
 BINS = 32
 FREQUENCY_BITS = 20
 LEAST_WEIGHT = 2.5
-PATIENCE = 2
+HUB_ROUNDS = 2
 BLOCK_BYTES = 2 << 20
+PIECE_TEXTS = 1024
+PIECE_BYTES = 1 << 20
+COLUMNS = 4096
 
 _ROW = np.uint64(0xD6E8FEB86659FD93)
 _GROUP_SEEDS = np.random.default_rng(11).integers(0, 2**64, GROUPS, dtype=np.uint64)
@@ -142,6 +145,40 @@ def similarity(left: pa.Array, right: pa.Array) -> np.ndarray:
     return shared / np.maximum(total - shared, 1e-9)
 
 
+def near_links(texts: pa.Array, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of near texts that join all texts connected by near pairs; each text is compared with every other."""
+    found, n = shingle_rows(texts), len(texts)
+    size = np.bincount(found.row, found.count, n)
+    # A shingle that occurs three times is three elements, so texts share the smaller of its counts.
+    row, nth = np.repeat(found.row, found.count), np.arange(found.count.sum()) - np.repeat(np.cumsum(found.count) - found.count, found.count)
+    _, element, texts_with = np.unique(mix(np.repeat(found.hash, found.count) + nth.astype(np.uint64) * _ROW), return_inverse=True, return_counts=True)
+    common = texts_with > 1
+    kept = common[element]
+    row, column = row[kept], (np.cumsum(common) - 1)[element[kept]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((n, n), np.float32)
+    for first in range(0, int(common.sum()), COLUMNS):
+        begin, end = np.searchsorted(column, (first, first + COLUMNS))
+        has = np.zeros((n, COLUMNS), np.float32)
+        has[row[begin:end], column[begin:end] - first] = 1
+        shared += has @ has.T
+    near = shared / np.maximum(size[:, None] + size - shared, 1e-9) >= threshold
+
+    left, right, unseen = [], [], np.ones(n, bool)
+    for start in range(n):
+        reached = [start] if unseen[start] else []
+        unseen[start] = False
+        while reached:
+            at = reached.pop()
+            new = np.flatnonzero(near[at] & unseen)
+            unseen[new] = False
+            left += [at] * len(new)
+            right += new.tolist()
+            reached += new.tolist()
+    return np.array(left, np.int64), np.array(right, np.int64)
+
+
 def _sketch(docs: DataFrame, shared) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies = shared.value
@@ -168,8 +205,33 @@ def _verify(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
         run, "a binary, b binary, near boolean")
 
 
+def _compare_groups(placed: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Links between texts of a bucket with different labels, each such pair being compared.
+
+    A bucket's first label is mostly that of a large group, whose texts needn't meet each other.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for members in batch.column("members"):
+                left, right = near_links(members.values.field("text"), threshold)
+                nodes = members.values.field("node")
+                yield pa.record_batch({"a": nodes.take(pa.array(left)), "b": nodes.take(pa.array(right))})
+
+    sized = placed.join(texts.select("node", F.octet_length("text").alias("size")), "node")
+    groups = sized.groupBy("band").agg(F.min("label").alias("first"), F.max("label").alias("last")).filter("first != last")
+    sized = sized.join(groups.select("band", "first"), "band").withColumn("other", F.expr("label != first"))
+    pieces = lambda chosen: F.greatest(F.ceil(F.count_if(chosen) / PIECE_TEXTS), F.ceil(F.sum(F.when(chosen, F.col("size"))) / PIECE_BYTES))
+    counts = sized.groupBy("band").agg(pieces(F.col("other")).alias("others"), pieces(~F.col("other")).alias("firsts"))
+    # Pieces of other groups come first and meet all pieces; those of the first group meet only them.
+    piece = F.expr("if(other, pmod(xxhash64(node), others), others + pmod(xxhash64(node), firsts))")
+    meets = F.expr("explode(filter(sequence(0L, if(other, others + firsts, others) - 1), x -> x != piece))")
+    dealt = sized.join(counts, "band").withColumn("piece", piece).select("band", "node", "piece", meets.alias("with"))
+    return (dealt.join(texts, "node").groupBy("band", F.least("piece", "with").alias("i"), F.greatest("piece", "with").alias("j"))
+            .agg(F.collect_list(F.struct("node", "text")).alias("members")).select("members").mapInArrow(run, "a binary, b binary"))
+
+
 def _link(buckets: DataFrame, texts: DataFrame, threshold: float, folder: str) -> DataFrame:
-    """Compare texts within buckets until links join each bucket, or further rounds find none.
+    """Links that join all texts which near candidate pairs connect.
 
     Texts with equal labels are known to be linked, directly or through others. A label names a
     text by its degree and node, the best connected first, so that a hub's copies take its label at once.
@@ -183,30 +245,26 @@ def _link(buckets: DataFrame, texts: DataFrame, threshold: float, folder: str) -
     sizes = buckets.groupBy("band").agg(F.count("*").alias("n"))
     named = F.struct((-F.sum("n")).alias("rank"), F.col("node").alias("name"))
     labels = stored(buckets.join(sizes, "band").groupBy("node").agg(named.alias("own")).withColumn("label", F.col("own")), "labels-0")
-    state, known, idle, number = buckets, None, 0, 0
-    while idle < PATIENCE:
-        number += 1
+    state, known = buckets, None
+    for number in range(1, HUB_ROUNDS + 1):
         placed = state.join(labels, "node")
-        hubs = placed.groupBy("band").agg(F.min(F.struct("own", "label")).alias("hub"), F.min("label").alias("largest"),
-                                          F.max(F.struct("label", "own")).alias("outer")).filter("largest != outer.label")
+        hubs = placed.groupBy("band").agg(F.min(F.struct("own", "label")).alias("hub"), F.min("label").alias("first"),
+                                          F.max("label").alias("last")).filter("first != last")
+        # The hub is done with once all others were compared with it.
         placed = stored(placed.join(hubs, "band").filter("own != hub.own"), f"placed-{number}")
-        if placed.isEmpty():
-            break
-        with_hub = F.when(F.expr("label != hub.label"), F.col("hub.own.name"))
-        with_outer = F.when(F.expr("label != outer.label and label != largest"), F.col("outer.own.name"))
-        pairs = (placed.select("node", F.explode(F.array_compact(F.array(with_hub, with_outer))).alias("other"))
+        pairs = (placed.filter("label != hub.label").select("node", F.col("hub.own.name").alias("other"))
                  .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
         pairs = pairs if known is None else pairs.join(known, ["a", "b"], "left_anti")
         tested = stored(_verify(pairs, texts, threshold), f"tested-{number}")
         known = tested if known is None else known.union(tested)
-        idle = idle + 1 if tested.filter("near").isEmpty() else 0
-        state = placed.filter("own != outer.own").select("band", "node")
+        state = placed.select("band", "node")
 
         of = lambda end: labels.select(F.col("node").alias(end), F.col("label").alias(f"of_{end}"))
-        joined = known.filter("near").join(of("a"), "a").join(of("b"), "b").filter("of_a != of_b")
+        joined = tested.filter("near").join(of("a"), "a").join(of("b"), "b").filter("of_a != of_b")
         better = joined.groupBy(F.greatest("of_a", "of_b").alias("label")).agg(F.min(F.least("of_a", "of_b")).alias("better"))
         labels = stored(labels.join(better, "label", "left").select("node", "own", F.coalesce("better", "label").alias("label")), f"labels-{number}")
-    return spark.createDataFrame([], "a binary, b binary") if known is None else known.filter("near").select("a", "b")
+    rest = stored(_compare_groups(state.join(labels, "node").select("band", "node", "label"), texts, threshold), "rest")
+    return known.filter("near").select("a", "b").union(rest)
 
 
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", threshold: float = THRESHOLD) -> DataFrame:

@@ -1,0 +1,42 @@
+"""The corpus operators on small invented texts."""
+
+from __future__ import annotations
+
+import random
+
+import pyarrow as pa
+
+from candleworks.llm import near_copies
+
+
+def test_near_copies_in_a_bucket_of_similar_pages_are_linked(spark, tmp_path):
+    # Made-up pages from one template, about 0.7 similar; only two in the middle are nearer.
+    rng = random.Random(3)
+    new = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    shared = new(330)
+    pages = [shared + new(70) for _ in range(30)]
+    pages[15] = pages[14][:-12] + new(12)
+    rows = [(bytes([i]), 1, " ".join(page)) for i, page in enumerate(pages)]
+    table = spark.createDataFrame(rows, "node binary, band long, text string")
+    links = near_copies._link(table.select("node", "band"), table.select("node", "text"), 0.8, str(tmp_path))
+    assert {frozenset((r.a[0], r.b[0])) for r in links.collect()} == {frozenset((14, 15))}
+
+
+def test_all_texts_are_compared_with_each_other():
+    rng = random.Random(5)
+    texts = []
+    for _ in range(60):
+        words = (rng.choice(texts).split() if texts and rng.random() < 0.7 else [f"w{rng.randrange(40)}" for _ in range(120)])
+        for _ in range(rng.randrange(6)):
+            words[rng.randrange(len(words))] = "other"
+        texts.append(" ".join(words))
+    column = pa.array(texts)
+
+    def classes(pairs):
+        of = list(range(len(texts)))
+        for a, b in pairs:
+            of = [of[a] if c == of[b] else c for c in of]
+        return {frozenset(i for i, c in enumerate(of) if c == k) for k in of}
+
+    plain = [(a, b) for a in range(60) for b in range(a) if near_copies.similarity(column.slice(a, 1), column.slice(b, 1))[0] >= 0.8]
+    assert classes(zip(*near_copies.near_links(column, 0.8))) == classes(plain)
