@@ -38,13 +38,18 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _MARKS = np.isin(np.arange(256), list(b"@0123456789"))
 
 _DIGIT = f"(?:{'|'.join(DIGITS)}|[0-9])"
-_GROUP = rf"{_DIGIT}(?:[\s-]+{_DIGIT})*"
+_GROUP = rf"(?:[0-9]{{2,}}|{_DIGIT}(?:[\s-]+{_DIGIT})*)"
+_RUN = rf"(?:{_DIGIT}|[0-9]{{2,}})(?!\w)"
+_LABEL = "[a-z0-9-]{1,63}"
+_DOT = r"(?:\s+dot\s+|\.)"
 _INVISIBLE = "\u00ad\u200b-\u200f\u2060"
 _FOREIGN = _INVISIBLE + "Ͱ-ϿЀ-ԯ！-～"  # Greek, Cyrillic, full width
 _STYLED = "\U0001d400-\U0001d7ff"
-# A text without any of these has no disguise; the pattern is written for RE2 as well.
-DISGUISED = (rf"[{_FOREIGN}{_STYLED}]|\bdot\b|[\[({{<]\s*(?:at|@|\.)\s*[\])}}>]"
-             rf"|\b{_DIGIT}(?:[\s-]+{_DIGIT}){{7}}\b")
+# A text without any of these has no disguise; every transducer's changes need one of them. The pattern is
+# written for RE2, whose \s is narrower, so anything but visible ASCII counts as a space.
+DISGUISED = (rf"[{_FOREIGN}{_STYLED}]|\bdot\b|[\[({{<][^!-~]*(?:at|@|\.)[^!-~]*[\])}}>]"
+             rf"|\b{_DIGIT}(?:[^!-,.-~]+{_DIGIT}){{7}}\b|\bplus[^!-,.-~]+{_DIGIT}"
+             r"|[^!-~]at[^!-~]+(?:[a-z0-9-]+\.)+[a-z]")
 
 Replace = Callable[[re.Match], str]
 
@@ -68,7 +73,9 @@ TRANSDUCERS: list[tuple[re.Pattern, Replace]] = [
     (re.compile(r"(?i)\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?"), lambda match: "."),
     (re.compile(rf"(?i)(?<!\w){_GROUP}(?:\s+dot\s+{_GROUP}){{3}}(?!\w)"), _digits),
     (re.compile(rf"(?i)(?<!\w)(?:plus[\s-]+|\+\s?)?{_DIGIT}(?:[\s-]+{_DIGIT}){{7,}}(?!\w)"), _digits),
-    (re.compile(r"(?i)(?<![\w.%+-])[a-z0-9._%+-]{1,64}(?:\s+at\s+|@)[a-z0-9-]{1,63}(?:(?:\s+dot\s+|\.)[a-z0-9-]{1,63})+"), _address),
+    (re.compile(rf"(?i)(?<!\w)plus[\s-]+{_RUN}(?:[\s-]+{_RUN})*"), _digits),
+    # After a spelled "at", the last part begins with a letter: "sold at 3.50" is no address.
+    (re.compile(rf"(?i)(?<![\w.%+-])[a-z0-9._%+-]{{1,64}}(?:\s+at\s+(?=(?:{_LABEL}{_DOT})+[a-z])|@){_LABEL}(?:{_DOT}{_LABEL})+"), _address),
 ]
 
 

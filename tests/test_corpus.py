@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import pyarrow as pa
+import pytest
 
-from candleworks.llm import near_copies
+from candleworks.llm import near_copies, personal_data
 
 
 def test_near_copies_in_a_bucket_of_similar_pages_are_linked(spark, tmp_path):
@@ -40,3 +41,19 @@ def test_all_texts_are_compared_with_each_other():
 
     plain = [(a, b) for a in range(60) for b in range(a) if near_copies.similarity(column.slice(a, 1), column.slice(b, 1))[0] >= 0.8]
     assert classes(zip(*near_copies.near_links(column, 0.8))) == classes(plain)
+
+
+# Addresses and numbers are made up for the test.
+@pytest.mark.parametrize("text, found", [
+    ("write to jane at example.org now", ["email:jane at example.org"]),
+    ("write to jane\u00a0at\u00a0example.org now", ["email:jane\u00a0at\u00a0example.org"]),
+    ("room 5 192 dot 168 dot 1 dot 10 is up", ["ip:192 dot 168 dot 1 dot 10"]),
+    ("one nine two dot 168 dot one dot 10", ["ip:one nine two dot 168 dot one dot 10"]),
+    ("call plus 49 30 1234567 now", ["phone:plus 49 30 1234567"]),
+    ("call plus four nine (30) 1234567 now", ["phone:plus four nine (30) 1234567"]),
+    ("sold at 3.50 plus 20 per cent", []),
+])
+def test_disguised_data_is_found_without_other_disguises(text, found):
+    _, disguised = personal_data._candidates(pa.array([text]))
+    spans = personal_data.find_all(text, bool(disguised[0]))
+    assert [f"{kind}:{text[start:end]}" for kind, start, end, _ in spans] == found
