@@ -15,25 +15,41 @@ from candleworks.session import workspace
 from candleworks.sources.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The rows with a unique ``row_key``, since ids may be missing or repeated; written, so that all reads see the same keys."""
+    folder = workspace(spark, "rows")
+    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def _by_key(rows: DataFrame) -> DataFrame:
+    """The rows under their keys, for operators that judge by ``doc_id``."""
+    return rows.withColumn("doc_id", F.col("row_key")).drop("row_key")
+
+
+def _without(rows: DataFrame, dropped_keys: DataFrame) -> DataFrame:
+    return rows.join(dropped_keys.toDF("row_key"), "row_key", "left_anti").drop("row_key")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    classifier = cotrain.fit(docs, jobs.good_labels(spark, tables_dir))
-    return _without(docs, cotrain.score(docs, classifier).filter("not kept"))
+    rows = _keyed(spark, docs)
+    classifier = cotrain.fit(rows.drop("row_key"), jobs.good_labels(spark, tables_dir))
+    return _without(rows, cotrain.score(_by_key(rows), classifier).filter("not kept").select("doc_id"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near copies."""
-    return _without(docs, near_copies.near_copies(docs).filter("doc_id != class_id"))
+    """Keep one row of each class of near copies, that with the smallest id; rows without an id come last."""
+    rows = _keyed(spark, docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key").alias("place")
+    classes = near_copies.near_copies(rows.select(place, "text"), "place")
+    return _without(rows, classes.filter("place.row_key != class_id.row_key").select("place.row_key"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that share too many words with benchmark items."""
-    items = read_table(spark, tables_dir, "benchmark")
-    return _without(docs, decontaminate.contamination(docs, items).filter("contaminated"))
+    rows, items = _keyed(spark, docs), read_table(spark, tables_dir, "benchmark")
+    return _without(rows, decontaminate.contamination(_by_key(rows), items).filter("contaminated").select("doc_id"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from candleworks.llm import near_copies, personal_data
 
 
@@ -57,3 +58,15 @@ def test_disguised_data_is_found_without_other_disguises(text, found):
     _, disguised = personal_data._candidates(pa.array([text]))
     spans = personal_data.find_all(text, bool(disguised[0]))
     assert [f"{kind}:{text[start:end]}" for kind, start, end, _ in spans] == found
+
+
+def test_stages_judge_rows_whose_ids_are_missing_or_repeated(spark, tmp_path):
+    rng = random.Random(9)
+    copied, other, third, leaked = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(4))
+    spark.createDataFrame([("item", leaked)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, copied), (2, copied), (1, copied), (1, copied), (3, other), (3, third), (None, third), (3, leaked), (None, leaked)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = corpus_pipeline.drop_benchmark_text(spark, docs, str(tmp_path))
+    assert sorted(clean.collect(), key=str) == sorted(rows[:7], key=str)
+    once = corpus_pipeline.keep_one_copy(spark, clean, str(tmp_path))
+    assert sorted(once.collect()) == sorted([(1, copied), (3, other), (3, third)])
