@@ -7,13 +7,13 @@ region with ``article`` or ``main``. A tag that lies outside such regions far mo
 often than inside costs as much as many words, so a run doesn't cross it.
 
 Elements that hold menus, adverts, forms and the like are skipped with all that
-they contain, also in the middle of an article.
+they contain, also in the middle of an article. A class or id only makes this likely: an
+element that holds the page's main region is read, whatever its name.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -34,9 +34,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub "
                    "sup time tt u var wbr".split())
 # Elements never part of a main text.
-SKIPPED = frozenset("head title nav footer aside form menu dialog script style noscript template svg canvas iframe "
+SKIPPED = frozenset("head title nav footer aside menu dialog script style noscript template svg canvas iframe "
                     "object select textarea button audio video".split())
-# Words in a class, id or role that mark an element as not part of the main text.
+# Whole names in a class, id or role that mark an element as not part of the main text.
 SKIPPED_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies discussion disqus footer gdpr masthead menu modal nav navbar "
@@ -45,50 +45,61 @@ SKIPPED_NAMES = frozenset(
 MAIN = frozenset(("article", "main"))
 ENDED_BY_ITSELF = frozenset("p li dt dd tr td th option".split())
 
-_NAME = re.compile(r"[a-z]+")
 
-
-def _is_skipped(tag: str, attributes: list[tuple[str, str | None]], in_main: bool) -> bool:
-    if tag in SKIPPED or tag == "header" and not in_main:
-        return True
+def _is_doubtful(tag: str, attributes: list[tuple[str, str | None]]) -> bool:
+    """Whether to skip the element unless it holds the main region; a form may span the whole page."""
     if tag in ("html", "body"):
         return False
-    for name, value in attributes:
-        if name in ("class", "id", "role") and value and not SKIPPED_NAMES.isdisjoint(_NAME.findall(value.lower())):
-            return True
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-    return False
+    return tag == "form" or any(
+        name in ("class", "id", "role") and value and not SKIPPED_NAMES.isdisjoint(value.lower().split())
+        or name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attributes)
 
 
 class PageReader(HTMLParser):
-    """Turns a page into its sequence of texts (``None`` as tag) and tags, without skipped elements."""
+    """Turns a page into its sequence of texts (``None`` as tag) and tags, without skipped elements.
+
+    The first element named ``region`` is the main region.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, region: str) -> None:
         super().__init__(convert_charrefs=True)
+        self.region, self.found = region, False
         self.items: list[tuple[str | None, str, bool]] = []
         self.open: list[str] = []
+        # For each open element the number of items before it if it is doubtful.
+        self.doubtful: list[int | None] = []
         self.count: Counter[str] = Counter()
         self.skipped_at: int | None = None
 
     def _in_main(self) -> bool:
         return any(self.count[tag] for tag in MAIN)
 
-    def _close(self, tag: str) -> None:
+    def _close(self, tag: str | None) -> bool:
+        """Close elements up to the last ``tag``; whether that one was skipped."""
+        skipped = False
         while self.open:
-            last = self.open.pop()
+            last, before = self.open.pop(), self.doubtful.pop()
             self.count[last] -= 1
+            skipped = self.skipped_at is not None or before is not None
             if self.skipped_at == len(self.open):
                 self.skipped_at = None
+            if before is not None:
+                self.items[before:] = [(None, " ", False)]
             if last == tag:
                 break
+        return skipped
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ENDED_BY_ITSELF and self.count[tag] and tag == next(
                 (t for t in reversed(self.open) if t not in INLINE), None):
             self._close(tag)
-        skipped = self.skipped_at is not None or _is_skipped(tag, attrs, self._in_main())
-        if not skipped:
+        skipped = self.skipped_at is not None or tag in SKIPPED or tag == "header" and not self._in_main()
+        doubtful = not skipped and _is_doubtful(tag, attrs)
+        if tag == self.region and not skipped and not self.found:
+            self.found, doubtful = True, False
+            self.doubtful = [None] * len(self.open)
+        before = len(self.items) if doubtful else None
+        if not skipped and not (doubtful and tag in VOID):
             self.items.append((tag, "", self._in_main()))
         elif self.skipped_at is None:
             self.items.append((None, " ", False))
@@ -96,25 +107,30 @@ class PageReader(HTMLParser):
             if skipped and self.skipped_at is None:
                 self.skipped_at = len(self.open)
             self.open.append(tag)
+            self.doubtful.append(before)
             self.count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if not self.count[tag]:
-            return
-        was_skipped = self.skipped_at is not None
-        self._close(tag)
-        if not was_skipped:
+        if self.count[tag] and not self._close(tag):
             self.items.append((tag, "", self._in_main()))
 
+    def close(self) -> None:
+        super().close()
+        self._close(None)
+
     def handle_data(self, data: str) -> None:
         if self.skipped_at is None:
             self.items.append((None, data, self._in_main()))
 
 
 def read_page(html: str) -> list[tuple[str | None, str, bool]]:
-    reader = PageReader()
-    reader.feed(html)
-    reader.close()
+    """The page's items; its main region is the first ``main``, or without one the first ``article``."""
+    for region in ("main", "article") if "<main" in html.lower() else ("article",):
+        reader = PageReader(region)
+        reader.feed(html)
+        reader.close()
+        if reader.found:
+            break
     return reader.items
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from candleworks.llm import near_copies, personal_data
+from candleworks.llm import main_text, near_copies, personal_data
 
 
 def test_near_copies_in_a_bucket_of_similar_pages_are_linked(spark, tmp_path):
@@ -70,3 +70,16 @@ def test_stages_judge_rows_whose_ids_are_missing_or_repeated(spark, tmp_path):
     assert sorted(clean.collect(), key=str) == sorted(rows[:7], key=str)
     once = corpus_pipeline.keep_one_copy(spark, clean, str(tmp_path))
     assert sorted(once.collect()) == sorted([(1, copied), (3, other), (3, third)])
+
+
+@pytest.mark.parametrize("page", [
+    '<div class="no-sidebar"><p>The whole story.</p></div>',
+    '<div id="content" class="has-sidebar"><article>The whole story.</article></div>',
+    '<article class="post ad-free">The whole story.</article>',
+    '<div class="widget"><p>The whole</p><main class="search">story.</main></div>',
+    '<form><div class="ad">Buy now</div><article>The whole story.</article></form>',
+    '<article>The whole <div class="big ad">Buy <b>now</b></div>story.</article><div class="comments"><article>First!</article></div>',
+    '<p>The whole story.</p><form>Your name</form><div class="ad">Buy now',
+])
+def test_main_text_is_read_whatever_its_wrapper_is_called(page):
+    assert main_text.extract(f"<html><body>{page}</body></html>", {}) == "The whole story."
