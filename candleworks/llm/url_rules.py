@@ -55,17 +55,50 @@ def longest_rule(host: Column, path: Column, rules: list[Rule]) -> tuple[Column,
     return name, verdict
 
 
+def decoded(text: Column) -> Column:
+    """The text with numeric character references and those of markup characters replaced, each once."""
+    def after_ampersand(part: Column) -> Column:
+        code = F.coalesce(F.nullif(F.regexp_extract(part, "^#[xX]([0-9a-fA-F]{1,6});", 1), F.lit("")),
+                          F.conv(F.nullif(F.regexp_extract(part, "^#([0-9]{1,7});", 1), F.lit("")), 10, 16))
+        number = F.conv(code, 16, 10).cast("int")
+        known = number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF)
+        rest = F.regexp_replace(part, "^[^;]*;", "")
+        new = F.when(known, F.concat(F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32"), rest))
+        for name, character in {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'"}.items():
+            new = new.when(part.startswith(f"{name};"), F.concat(F.lit(character), rest))
+        return new.otherwise(F.concat(F.lit("&"), part))
+
+    parts = F.split(text, "&")
+    return F.concat(parts[0], F.array_join(F.transform(F.slice(parts, 2, F.size(parts)), after_ampersand), ""))
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The absolute URL that a link on the page at ``url`` leads to."""
+    root = F.regexp_extract(url, "^[^/?#]*://[^/?#]*", 0)
+    folder = F.coalesce(F.nullif(F.regexp_extract(path_of(url), "^.*/", 0), F.lit("")), F.lit("/"))
+    full = F.when(target.startswith("/"), target).otherwise(F.concat(folder, target))
+    path = F.regexp_extract(full, "^[^?#]*", 0)
+    # A last "." or ".." names a folder.
+    steps = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    walked = F.aggregate(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), lambda done, step: F.when(
+        step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0)))).when(step == ".", done).otherwise(F.array_append(done, step)))
+    return (F.when(target.rlike("^[a-zA-Z][a-zA-Z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.lit("http:"), target))
+            .when(target.startswith("?"), F.concat(F.regexp_extract(url, "^[^?#]*", 0), target))
+            .when(target.startswith("#"), url)
+            .otherwise(F.concat(root, F.lit("/"), F.array_join(walked, "/"), F.substring(full, F.length(path) + 1, F.length(full)))))
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` from each page to where it redirects and to its canonical address."""
     tag = lambda pattern: F.regexp_extract("html", pattern, 0)
     canonical = F.regexp_extract(tag(r"(?i)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"), r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(tag(r"(?i)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"), r"(?i)\burl\s*=\s*[\"']?([^\"'\s>]+)", 1)
-    root = F.regexp_extract("url", "^[^/?#]*://[^/?#]*", 0)
     target = F.explode(F.array(canonical, refresh))
-    found = pages.filter(F.lower("html").rlike("canonical|refresh")).select("url", root.alias("root"), target.alias("target")).filter("target != ''")
-    whole = (F.when(F.col("target").startswith("//"), F.concat(F.lit("http:"), "target"))
-             .when(F.col("target").startswith("/"), F.concat("root", "target")).otherwise(F.col("target")))
-    return found.select(address(F.col("url")).alias("a"), address(whole).alias("b")).filter("a is not null and b is not null")
+    found = pages.filter(F.lower("html").rlike("canonical|refresh")).select("url", target.alias("target")).filter("target != ''")
+    whole = resolved(F.col("target"), F.col("url"))
+    return (found.withColumn("target", decoded(F.col("target"))).select(address(F.col("url")).alias("a"), address(whole).alias("b"))
+            .filter("a is not null and b is not null"))
 
 
 def judge(pages: DataFrame, rules: list[Rule], redirects: DataFrame | None = None) -> DataFrame:

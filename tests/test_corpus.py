@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from candleworks.llm import main_text, near_copies, personal_data
+from candleworks.llm import main_text, near_copies, personal_data, url_rules
 
 
 def test_near_copies_in_a_bucket_of_similar_pages_are_linked(spark, tmp_path):
@@ -83,3 +83,11 @@ def test_stages_judge_rows_whose_ids_are_missing_or_repeated(spark, tmp_path):
 ])
 def test_main_text_is_read_whatever_its_wrapper_is_called(page):
     assert main_text.extract(f"<html><body>{page}</body></html>", {}) == "The whole story."
+
+
+def test_page_links_resolve_relative_and_encoded_targets(spark):
+    targets = {"page2.html": "a.org/x/page2.html", "?id=3&amp;p=1": "a.org/x/y?id=3&p=1", "../z/./w": "a.org/z/w", "/q&#x26;r&#38;s": "a.org/q&r&s",
+               "//b.org/c": "b.org/c", "https://b.org/?u=&amp;lt;": "b.org/?u=&lt;", "..": "a.org/", "#top": "a.org/x/y?k=1", "d?n=../e": "a.org/x/d?n=../e"}
+    rows = [("http://a.org/x/y?k=1", f'<link rel="canonical" href="{target}">') for target in targets]
+    links = url_rules.page_links(spark.createDataFrame(rows, "url string, html string").coalesce(1))
+    assert sorted(r.b for r in links.collect()) == sorted(targets.values())
