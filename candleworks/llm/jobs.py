@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candleworks.llm import (bpe, cotrain, decontaminate, hilbert, main_text, near_copies, perplexity, personal_data,
-                             url_rules, warc)
+from candleworks.llm import (bpe, clusters, cotrain, decontaminate, hard_negatives, hilbert, language_id, main_text, near_copies,
+                             perplexity, personal_data, url_rules, vectors, warc)
 from candleworks.session import workspace
 from candleworks.sources.tables import read_table
 
@@ -109,3 +109,39 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a classifier co-trained on the labelled ones."""
     docs = read_table(spark, tables_dir, "documents")
     return cotrain.score(docs, cotrain.fit(docs, good_labels(spark, tables_dir)))
+
+
+CLUSTERS, CLUSTER_ROUNDS, VECTOR_WIDTH = 40, 5, 64
+
+
+def centroid_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every whole embedding among 40, with the spread of each cluster and of all."""
+    table = read_table(spark, tables_dir, "embeddings")
+    points = table.filter((F.size("embedding") == VECTOR_WIDTH) & vectors.is_finite(F.col("embedding"))).select(
+        F.col("vec_id").cast("long").alias("id"), vectors.to_integers(F.col("embedding")).alias("point"))
+    drawn = F.sha2(F.concat(F.lit("2:"), F.col("id").cast("string")), 256)
+    first = [row.point for row in points.orderBy(drawn.asc_nulls_last(), "point").limit(CLUSTERS).collect()]
+    placed, centroids = clusters.cluster(points, first, CLUSTER_ROUNDS)
+    spread = {row.cluster: row.inertia for row in placed.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    digests = [(number, spread.get(number, 0), ",".join(map(str, centroid))) for number, centroid in enumerate(centroids)]
+    about = spark.createDataFrame(digests, "cluster int, cluster_inertia long, components string")
+    return placed.join(F.broadcast(about), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", F.lit(sum(spread.values())).cast("long").alias("inertia"),
+        F.sha2("components", 256).alias("centroid_sha256"))
+
+
+def hard_negative_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for one embedding in a hundred, among all; every seventh is given a wrong label first."""
+    table = read_table(spark, tables_dir, "embeddings").filter(F.col("label").isNotNull() & vectors.is_finite(F.col("embedding")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    points = table.select(F.col("vec_id").cast("long").alias("id"), label.cast("int").alias("label"),
+                          vectors.to_integers(F.col("embedding")).alias("point"))
+    return hard_negatives.mine(points, points.filter(F.col("id") % 100 == 0))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    learned = language_id.fit(docs.filter(fold != 0))
+    return language_id.identify(docs.select("doc_id", (fold == 0).alias("held_out"), "text"), learned).drop("text")
