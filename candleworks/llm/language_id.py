@@ -59,13 +59,19 @@ def fit(docs: DataFrame, text_column: str = "text", language_column: str = "lang
     text, language, place = F.col(text_column), F.col(language_column), F.xxhash64(id_column)
     start = F.pmod(place, F.greatest(F.length(text) - SAMPLE_CHARS + 1, F.lit(1))).cast("int") + 1
     labelled = docs.filter(language.isNotNull() & text.rlike(r"\p{L}"))
-    ranked = labelled.select(language.alias("language"), text.substr(start, F.lit(SAMPLE_CHARS)).alias("span"), place.alias("place")).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("language").orderBy("place", "span")))
+    order = labelled.groupBy(language.alias("language")).count().orderBy(F.desc("count"), "language").collect()
+    if not order:
+        return []
+    # Hashes spread evenly, so this many of a language's lowest ones hold the sample; the others needn't be ranked.
+    highest = {row.language: min(2**63 - 1, -2**63 + 2**64 * 4 * SAMPLE_TEXTS // row["count"]) for row in order}
+    bounds = F.create_map(*(F.lit(value) for pair in highest.items() for value in pair))
+    drawn = labelled.filter(place <= bounds[language]).select(
+        language.alias("language"), text.substr(start, F.lit(SAMPLE_CHARS)).alias("span"), place.alias("place"))
+    ranked = drawn.withColumn("rank", F.row_number().over(Window.partitionBy("language").orderBy("place", "span")))
     texts: dict[str, list[bytes]] = {}
     for row in ranked.filter(F.col("rank") <= SAMPLE_TEXTS).orderBy("language", "rank").select("language", "span").toLocalIterator():
         texts.setdefault(row.language, []).append(letters(row.span))
-    order = labelled.groupBy(language.alias("language")).count().orderBy(F.desc("count"), "language").collect()
-    contents = ((row.language, b"".join(texts[row.language])[:DICTIONARY_BYTES]) for row in order)
+    contents = ((row.language, b"".join(texts.get(row.language, []))[:DICTIONARY_BYTES]) for row in order)
     return [Dictionary(name, content) for name, content in contents if content]
 
 
