@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Fixed-point type used to sum doubles exactly. Sums of doubles depend on the
@@ -15,17 +15,30 @@ EXACT_SUM_TYPE = "decimal(38,18)"
 _EXACT_LIMIT = 1e9
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Sum of a double column, as a double, that keeps very small and very large values.
+def exact_parts(c: Column | str) -> tuple[Column, Column]:
+    """A double column in two parts whose sums can be added up again: a fixed-point one and the rest.
 
-    The first 18 decimals of each value below 1e9 are summed as ``decimal(38,18)``, in any
-    order with the same result. What this type can't hold (further decimals, larger values,
-    NaN and infinities) is summed as doubles and added. Nulls are skipped; all nulls give null.
+    The first holds the first 18 decimals of values below 1e9, as ``decimal(38,18)``. The second holds what
+    this type can't: further decimals, larger values, NaN and infinities; it is null where the value is.
     """
     c = F.col(c) if isinstance(c, str) else c
     fixed = F.when(F.abs(c) < F.lit(_EXACT_LIMIT), c.cast(EXACT_SUM_TYPE))
-    rest = F.when(fixed.isNotNull(), c - fixed.cast("double")).otherwise(c)
-    return F.coalesce(F.sum(fixed).cast("double"), F.lit(0.0)) + F.sum(rest)
+    return fixed, F.when(fixed.isNotNull(), c - fixed.cast("double")).otherwise(c)
+
+
+def exact_total(fixed: Column, rest: Column) -> Column:
+    """The double that the summed parts stand for; null when all values were null."""
+    return F.coalesce(fixed.cast("double"), F.lit(0.0)) + rest
+
+
+def exact_sum(c: Column | str, over: WindowSpec | None = None) -> Column:
+    """Sum of a double column, as a double, that keeps very small and very large values.
+
+    The fixed-point parts add up to the same result in any order. Nulls are skipped; all nulls give null.
+    With ``over``, the sum of that window.
+    """
+    sums = [F.sum(part) if over is None else F.sum(part).over(over) for part in exact_parts(c)]
+    return exact_total(*sums)
 
 
 def exact_avg(c: Column | str) -> Column:

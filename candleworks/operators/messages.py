@@ -45,9 +45,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def decode_values(messages: DataFrame) -> DataFrame:
-    """The eight trade fields of each message value, as published (epoch-ms times)."""
-    return _parsed(messages).select(*TRADE_FIELDS)
+def decode_values(messages: DataFrame, *carry: str) -> DataFrame:
+    """The eight trade fields of each message value, as published (epoch-ms times), and any carried columns."""
+    return _parsed(messages, *carry).select(*TRADE_FIELDS, *carry)
 
 
 def drop_malformed(decoded: DataFrame) -> DataFrame:

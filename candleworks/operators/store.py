@@ -88,13 +88,33 @@ def doc_id_mismatches(writes: DataFrame) -> DataFrame:
     )
 
 
+def _cut_off(writes: DataFrame, n: int) -> int | None:
+    """The latest second with at least ``n`` writes from its start on, in epoch seconds; null when there are fewer.
+
+    Found from counts, first per hour and then per second of one hour.
+    """
+    at, since, left = F.unix_seconds("written_at"), None, n
+    for width in (3_600, 1):
+        part = writes if since is None else writes.filter(at.between(since, since + 3_599))
+        counts = part.groupBy((F.floor(at / width) * width).alias("start")).agg(F.count(F.lit(1)).alias("n"))
+        for row in counts.orderBy(F.desc("start")).toLocalIterator():
+            if row.n >= left:
+                since = int(row.start)
+                break
+            left -= row.n
+        else:
+            return None
+    return since
+
+
 def latest_candles(writes: DataFrame, n: int = TAIL_LINES) -> DataFrame:
     """The ``n`` most recent writes, replays included, ranked newest first.
 
-    A top-k: each partition keeps its own best ``n`` before one merge, so the
-    sort never sees more than ``n`` rows per partition.
+    Counts of writes by time give a cut-off that goes to the scan, so only about ``n`` documents are read, parsed and sorted.
     """
-    values = write_values(parse_writes(writes))
+    since = _cut_off(writes, n)
+    recent = writes if since is None else writes.filter(F.col("written_at") >= F.timestamp_seconds(F.lit(since)))
+    values = write_values(parse_writes(recent))
     order = [F.col("written_at").desc(), F.col("batch_id").desc(),
              F.col("window_start").desc_nulls_last(), F.col("symbol").asc_nulls_last()]
     top = values.orderBy(*order).limit(n)

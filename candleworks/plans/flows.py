@@ -73,23 +73,28 @@ def structure_candle_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.select(*STRUCTURED_FIELDS)
 
 
-def backfill(spark: SparkSession, trades: DataFrame, writes: DataFrame, store_path: str) -> DataFrame:
-    """Recompute candles from ``trades`` and upsert every one into the store.
+def append_candles(spark: SparkSession, candles: DataFrame, writes: DataFrame, store_path: str) -> DataFrame:
+    """Upsert candles into the store: append their documents to its write log under a version later than any so far.
 
-    The candle documents are appended to the store's write log under one new
-    version, later than any write so far, with all eleven fields set; other
-    keys are untouched. Returns the store's current documents afterwards.
-    Rerunning appends the same documents again and leaves the fold unchanged.
+    All eleven fields are set and other keys stay as they are. Returns the whole log afterwards.
     """
     latest = writes.agg(F.max("written_at").alias("w"), F.max("batch_id").alias("b")).first()
     stamp = F.greatest(F.current_timestamp(), F.lit(latest["w"]).cast("timestamp")
                        + F.expr("INTERVAL 1 MILLISECOND")) if latest["w"] is not None else F.current_timestamp()
     batch_id = int(latest["b"]) + 1 if latest["b"] is not None else 0
-    docs = S.candle_documents(C.candles(trades)).select(
+    docs = S.candle_documents(candles).select(
         "doc_id", F.lit(batch_id).cast("long").alias("batch_id"), stamp.alias("written_at"), "doc")
     files.append_table(docs, store_path)
-    log = writes.select("doc_id", "batch_id", "written_at", "doc").unionByName(spark.read.parquet(store_path))
-    return S.current_documents(S.current_states(log))
+    return writes.select("doc_id", "batch_id", "written_at", "doc").unionByName(spark.read.parquet(store_path))
+
+
+def backfill(spark: SparkSession, trades: DataFrame, writes: DataFrame, store_path: str) -> DataFrame:
+    """Recompute candles from ``trades`` and upsert every one into the store.
+
+    Returns the store's current documents afterwards.
+    Rerunning appends the same documents again and leaves the fold unchanged.
+    """
+    return S.current_documents(S.current_states(append_candles(spark, C.candles(trades), writes, store_path)))
 
 
 def backfill_candles(spark: SparkSession, tables_dir: str) -> DataFrame:

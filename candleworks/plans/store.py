@@ -73,6 +73,11 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.check_rules(conforming(spark, tables_dir))
 
 
+def candle_quality_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of each candle rule per symbol, to find the feeds that break rules."""
+    return Q.check_rules(conforming(spark, tables_dir), by=("symbol",))
+
+
 def quality_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each conforming candle and rule it breaks."""
     return Q.rule_violations(conforming(spark, tables_dir))
@@ -199,6 +204,10 @@ QUALITY_REPORT_SQL = "WITH " + STORE_CTE + " " + " UNION ALL ".join(
     f"SELECT '{label}' AS rule, COUNT(*) FILTER (WHERE NOT ({pred}))::BIGINT AS violations, "
     f"COUNT(*)::BIGINT AS total FROM conforming" for label, pred in _RULES_SQL)
 
+CANDLE_QUALITY_BY_SYMBOL_SQL = "WITH " + STORE_CTE + " " + " UNION ALL ".join(
+    f"SELECT symbol, '{label}' AS rule, COUNT(*) FILTER (WHERE NOT ({pred}))::BIGINT AS violations, "
+    f"COUNT(*)::BIGINT AS total FROM conforming GROUP BY symbol" for label, pred in _RULES_SQL)
+
 QUALITY_VIOLATIONS_SQL = "WITH " + STORE_CTE + " " + " UNION ALL ".join(
     f"SELECT doc_id, '{label}' AS rule, symbol, window_start FROM conforming WHERE NOT ({pred})"
     for label, pred in _RULES_SQL)

@@ -30,6 +30,13 @@ def stream_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _store_candles(spark, f"{base}/store")
 
 
+def stream_candles_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into final candles that count each trade once; return the store's candles."""
+    base = workspace(spark, "stream-once")
+    CS.run_available(spark, table_path(tables_dir, "trade_messages"), base, fold=CS.once_stream)
+    return _store_candles(spark, f"{base}/store")
+
+
 def stream_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows read and windows written per micro-batch of the candle stream."""
     base = workspace(spark, "stream")
@@ -81,6 +88,17 @@ SELECT * FROM candle_rows
 WHERE window_end <= (SELECT MAX(trade_time) FROM well_formed) - INTERVAL 10 SECOND
 """
 
+STREAM_CANDLES_ONCE_SQL = "WITH " + DECODED_CTE + """,
+once AS (
+  SELECT * EXCLUDE (copy) FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, trade_id, epoch_ms(trade_time) // 5000
+                                 ORDER BY broker_time, topic_partition, msg_offset) AS copy
+    FROM well_formed WHERE trade_time IS NOT NULL)
+  WHERE copy = 1),""" + CANDLES_CTE.replace("FROM well_formed", "FROM once") + """
+SELECT * FROM candle_rows
+WHERE window_end <= (SELECT MAX(trade_time) FROM well_formed) - INTERVAL 10 SECOND
+"""
+
 STREAM_PROGRESS_SQL = "WITH " + DECODED_CTE + "," + CANDLES_CTE + """
 SELECT 0::BIGINT AS batch_id, (SELECT COUNT(*) FROM trade_messages)::BIGINT AS input_rows, 0::BIGINT AS windows_written
 UNION ALL

@@ -10,6 +10,7 @@ TRADE_MESSAGES = "trade_messages"
 TRADE_PAGES = "trade_pages"
 POLL_CURSORS = "poll_cursors"
 CANDLE_WRITES = "candle_writes"
+TOPIC_CANDLE_WRITES = "topic_candle_writes"
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -40,3 +41,8 @@ def poll_cursors(spark: SparkSession, base_dir: str) -> DataFrame:
 def candle_writes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every candle document written to the store, with its write version."""
     return read_table(spark, base_dir, CANDLE_WRITES)
+
+
+def topic_candle_writes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Candle documents written while the stream read the retained topic, so that both can be compared."""
+    return read_table(spark, base_dir, TOPIC_CANDLE_WRITES)

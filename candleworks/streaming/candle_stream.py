@@ -11,6 +11,7 @@ restart resumes where the last committed batch ended.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from threading import Condition
 
@@ -73,6 +74,15 @@ def candle_stream(messages: DataFrame, window: str = C.WINDOW, delay: str = C.WA
     return C.candles(trades, window)
 
 
+def once_stream(messages: DataFrame, window: str = C.WINDOW, delay: str = C.WATERMARK_DELAY) -> DataFrame:
+    """Final candles of a message stream in which each trade counts once, however often it was sent.
+
+    State holds the trades of open windows only. Lateness follows the window, as in :func:`candle_stream`, so a late
+    trade whose window is still open is neither lost nor taken for new when it comes again.
+    """
+    return C.candles_once(M.trades(messages).withWatermark("trade_time", delay), window)
+
+
 @dataclass
 class CandleSinks:
     """``foreachBatch`` writer: upsert into the store log, then append to the tail.
@@ -143,9 +153,12 @@ class ProgressLog(StreamingQueryListener):
 
 
 def run_available(spark: SparkSession, source: str, base: str, checkpoint: str | None = None,
-                  sinks: CandleSinks | None = None, max_files_per_trigger: int | None = None):
+                  sinks: CandleSinks | None = None, max_files_per_trigger: int | None = None,
+                  fold: Callable[[DataFrame], DataFrame] = candle_stream):
     """Process everything available at ``source`` and stop; returns (progress of every batch, sinks).
 
+    ``fold`` turns the messages into final candles.
+
     The store exists afterwards even if no window has closed.
     """
     sinks = sinks or CandleSinks(f"{base}/store", f"{base}/tail")
@@ -153,7 +166,7 @@ def run_available(spark: SparkSession, source: str, base: str, checkpoint: str |
     log = ProgressLog()
     spark.streams.addListener(log)
     try:
-        query = start(candle_stream(topic_stream(spark, source, max_files_per_trigger=max_files_per_trigger)), sinks,
+        query = start(fold(topic_stream(spark, source, max_files_per_trigger=max_files_per_trigger)), sinks,
                       checkpoint or f"{base}/checkpoint", available_now=True)
         query.awaitTermination()
         return log.of(query), sinks

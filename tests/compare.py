@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("trade_messages", "trade_pages", "poll_cursors", "candle_writes")
+TABLES = ("trade_messages", "trade_pages", "poll_cursors", "candle_writes", "topic_candle_writes")
 
 
 def duck(tables_dir: str, sql: str) -> list[tuple]:

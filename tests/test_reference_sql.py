@@ -8,7 +8,7 @@ import pytest
 
 from compare import duck, rows_of, same_rows
 
-MODULES = ["trades", "audits", "store", "ingest", "streams", "flows"]
+MODULES = ["trades", "audits", "store", "ingest", "streams", "flows", "series", "repair"]
 
 
 def _cases():
@@ -38,7 +38,9 @@ ODD_JOBS = [
     ("audits", "late_trade_audit"), ("store", "upsert_candles"), ("store", "schema_misfits"),
     ("store", "quality_report"), ("store", "replay_report"), ("store", "symbol_summary"),
     ("ingest", "quarantine_raw_records"), ("ingest", "poll_restart"), ("ingest", "ingest_counts"),
-    ("streams", "stream_late_data"),
+    ("streams", "stream_late_data"), ("streams", "stream_candles_once"), ("ingest", "poll_cycle"),
+    ("ingest", "drain_backlog"), ("trades", "candles_by_duration"), ("series", "regular_candles"), ("series", "moving_vwap"),
+    ("series", "publish_chart_bars"), ("repair", "store_coverage"), ("repair", "rebuild_candles_from_pages"), ("store", "candle_quality_by_symbol"), ("ingest", "explode_trade_pages"),
 ]
 
 

@@ -30,7 +30,7 @@ def land(folder: str, batches: list[list[tuple[str, int, int]]], start_offset: i
             value = {"symbol": sym, "trade_id": tid, "price": 10.0 + tid, "qty": 1.0, "quote_qty": 10.0 + tid,
                      "trade_time": T0 + sec * 1000, "is_buyer_maker": False, "ingest_time": T0 + sec * 1000}
             broker = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(seconds=1000 + 5 * k)
-            rows.append((offset, "trades", 0, broker, sym.encode(), json.dumps(value).encode()))
+            rows.append((offset, "trades", 0, broker, (sym or "").encode(), json.dumps(value).encode()))
             offset += 1
         cols = list(zip(*rows)) if rows else [[] for _ in SCHEMA.names]
         path = os.path.join(folder, f"batch-{k:04d}.parquet")
@@ -71,6 +71,21 @@ def test_late_trade_dropped_by_lagging_watermark(spark):
     assert [r.trade_id for r in A.watermark_drops(decoded).collect()] == [4]
 
 
+def test_resent_trades_count_once_and_open_windows_take_late_ones(spark):
+    base = tempfile.mkdtemp(prefix="stream-once-")
+    landing = os.path.join(base, "landing")
+    os.makedirs(landing)
+    # The watermark stands at 107 from batch 2 on, so the window from 105 stays open; trade 2 is resent twice and trade 3 is late.
+    batches = [[("A", 1, 101), ("A", 2, 106)], [("A", 9, 117), ("A", 2, 106)], [("A", 2, 106), ("A", 3, 107), (None, 3, 107)]]
+    offset = land(landing, batches)
+    _, sinks = CS.run_available(spark, landing, base, max_files_per_trigger=1, fold=CS.once_stream)
+    assert store_windows(spark, sinks) == {("A", 100, 1)}
+    # After a restart the stream still knows the trades of open windows, and drops those of closed ones.
+    land(landing, [[("A", 3, 107), ("A", 1, 101)], [("A", 10, 140)]], offset, len(batches))
+    CS.run_available(spark, landing, base, sinks=sinks, max_files_per_trigger=1, fold=CS.once_stream)
+    assert store_windows(spark, sinks) == {("A", 100, 1), ("A", 105, 2), (None, 105, 1), ("A", 115, 1)}
+
+
 def test_restart_resumes_watermark_and_open_windows(spark):
     base = tempfile.mkdtemp(prefix="stream-restart-")
     landing = os.path.join(base, "landing")
