@@ -186,8 +186,8 @@ def test_replay_is_idempotent(spark):
 def test_cursor_cycle_golden(spark):
     """Page size 2 and two pages: a cap of 4 per cycle."""
     landed = [(s, i) for s, n in [("AAA", 9), ("BBB", 5), ("CCC", 3), ("DDD", 3), ("EEE", 7)] for i in range(1, n + 1)]
-    trades = spark.createDataFrame([(s, i, 1.0, 1.0, 1.0, T0, True, T0) for s, i in landed],
-                                   "symbol string, trade_id long, price double, qty double, quote_qty double, "
+    trades = spark.createDataFrame([(1, s, i, 1.0, 1.0, 1.0, T0, True, T0) for s, i in landed],
+                                   "page_id long, symbol string, trade_id long, price double, qty double, quote_qty double, "
                                    "trade_time long, is_buyer_maker boolean, ingest_time long")
     log = spark.createDataFrame([("AAA", 2), ("BBB", 1), ("CCC", 2), ("DDD", 3), ("DDD", 3)],
                                 "symbol string, last_trade_id long")
