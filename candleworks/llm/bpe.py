@@ -39,7 +39,6 @@ OUTPUT_ROWS = 1000
 PIECE_CHARS = 1 << 20
 
 PARTS = 4096
-CACHED_WORDS = 1_000_000
 
 _CODED = "block long, part int, packed binary"
 _PACKING = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))
@@ -152,11 +151,12 @@ def _encode_words(ranks: Broadcast) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(ranks.value).encode_ordinary
         known: dict[str, list[int]] = {}
+        current = None
         for batch in batches:
-            for block, packed in zip(batch.column("block"), batch.column("packed")):
+            for part, block, packed in zip(batch.column("part").to_pylist(), batch.column("block"), batch.column("packed")):
+                if part != current:  # no later block has words of the last part
+                    current, known = part, {}
                 vocabulary = _unpack(packed)
-                if len(known) > CACHED_WORDS:
-                    known.clear()
                 tokens = [known.get(word) or known.setdefault(word, encode(word)) for word in vocabulary.column("word").to_pylist()]
                 yield pa.record_batch({"block": pa.array([block.as_py()]), "packed": pa.array([
                     _pack(code=vocabulary.column("code"), tokens=pa.array(tokens, pa.list_(pa.int32())))], pa.binary())})
@@ -201,7 +201,7 @@ def encode(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column
     parts = min(PARTS, 4 * max(1, spelled.rdd.getNumPartitions()))
     spelled.mapInArrow(_code_words(parts), _CODED).write.parquet(folder)
     coded = spark.read.parquet(folder)
-    tokens = (coded.filter("part >= 0").select("part", "block", "packed").repartition("part")
+    tokens = (coded.filter("part >= 0").select("part", "block", "packed").repartition("part").sortWithinPartitions("part")
               .mapInArrow(_encode_words(spark.sparkContext.broadcast(ranks)), "block long, packed binary"))
     texts = coded.filter("part < 0").select("block", "packed")
     arrow_id = pa.int64() if id_type == "bigint" else pa.int32() if id_type == "int" else pa.string()

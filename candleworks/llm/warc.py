@@ -59,14 +59,17 @@ def make_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
     return packer.compress(head.encode() + block + b"\r\n\r\n") + packer.flush()
 
 
-def with_revisits(pages: DataFrame) -> DataFrame:
-    """Add ``refers_to``: for repeated payloads, the largest page id that has the same one."""
+def revisits(pages: DataFrame, folder: str) -> DataFrame:
+    """``page_id`` and payload ``digest`` of repeated payloads, and in ``refers_to`` the largest page id that has the same one.
+
+    Only ids and digests are shuffled; they are written to ``folder`` first, so that the markup is read once for them.
+    """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
-    known = pages.select("page_id", "url", "html", F.sha1(payload).alias("digest"), F.octet_length(payload).alias("size"))
-    repeated = (known.filter(F.col("size") >= MIN_REVISIT_BYTES).groupBy(F.col("digest").alias("same"))
-                .agg(F.max("page_id").alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n"))
-    return known.join(repeated, F.col("digest") == F.col("same"), "left").select(
-        "page_id", "url", "html", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
+    (pages.filter(F.octet_length(payload) >= MIN_REVISIT_BYTES).select("page_id", F.sha1(payload).alias("digest"))
+     .write.parquet(f"{folder}/pending-digests"))
+    known = pages.sparkSession.read.parquet(f"{folder}/pending-digests")
+    repeated = known.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    return known.join(repeated, "digest").filter("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write(pages: DataFrame, folder: str, date: str = CRAWL_DATE, file_bytes: int = FILE_BYTES,
@@ -88,10 +91,17 @@ def write(pages: DataFrame, folder: str, date: str = CRAWL_DATE, file_bytes: int
                 out.close()
                 done[-1]["bytes"] = size
 
-        size = 0
+        size, page_id, same_payload = 0, None, {}
         for batch in batches:
             for row in batch.to_pylist():
-                member = make_record(row["page_id"], row["url"], (row["html"] or "").encode(), row["refers_to"], date)
+                if row["page_id"] != page_id:
+                    page_id, same_payload = row["page_id"], {}
+                if row["digest"] is not None:  # sorted before the page that it is about
+                    same_payload[row["digest"]] = row["refers_to"]
+                    continue
+                payload = (row["html"] or "").encode()
+                refers_to = same_payload.get(hashlib.sha1(payload).hexdigest()) if same_payload else None
+                member = make_record(page_id, row["url"], payload, refers_to, date)
                 same = done and done[-1]["segment"] == row["segment"]
                 if not same or size + len(member) > file_bytes:
                     close()
@@ -117,8 +127,9 @@ def write(pages: DataFrame, folder: str, date: str = CRAWL_DATE, file_bytes: int
                     store.move(written, path)
             yield batch
 
-    (with_revisits(pages).withColumn("segment", F.floor(F.col("page_id") / segment_ids).cast("long"))
-     .repartitionByRange("segment").sortWithinPartitions("segment", "page_id", "url", "html")
+    rows = pages.select("page_id", "url", "html").unionByName(revisits(pages, folder), allowMissingColumns=True)
+    (rows.withColumn("segment", F.floor(F.col("page_id") / segment_ids).cast("long"))
+     .repartitionByRange("segment").sortWithinPartitions("segment", "page_id", F.col("digest").isNull(), "url", "html")
      .mapInArrow(pack, _MANIFEST).write.parquet(f"{folder}/pending-manifest"))
     (spark.read.parquet(f"{folder}/pending-manifest").mapInArrow(publish, _MANIFEST).drop("written")
      .write.parquet(f"{folder}/manifest"))
