@@ -3,11 +3,12 @@
 Few of a corpus's pre-tokens are distinct, so each distinct one is encoded once:
 
 1. Every block of documents turns its pre-tokens into positions in a vocabulary
-   of its own, and writes both (the *coded* table).
+   of its own, and writes both (the *coded* table), bucketed by block.
 2. The vocabularies are shuffled by the hash of the word, packed into one row for
    each block and hash part. All blocks' copies of a word meet in one partition and
    share its encoding, so a word is sent once per block, however often it is used.
-3. The ids go back to their blocks, where the positions pick them up in order.
+3. The ids go back to their blocks, where the positions pick them up in order. The
+   positions stay in their buckets and are never shuffled.
 
 Decoding looks each id up in the table of token bytes. The vocabulary file is the
 only thing broadcast; its size does not depend on the corpus.
@@ -39,6 +40,7 @@ OUTPUT_ROWS = 1000
 PIECE_CHARS = 1 << 20
 
 PARTS = 4096
+MOST_BUCKETS = 100_000
 
 _CODED = "block long, part int, packed binary"
 _PACKING = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))
@@ -116,7 +118,7 @@ class _Block:
         self.n_bytes += rows.column("text").nbytes
 
     def packed(self, parts: int) -> pa.RecordBatch:
-        """A row with the positions, as part -1, and one for each hash part of the vocabulary."""
+        """A row with the positions, as part -1, and one for each hash part of the vocabulary; ``order`` has the codes of all parts' words."""
         spelled = pa.array(list(self.vocabulary), pa.string())
         data, offsets = text_bytes(spelled)
         part = (hashes(data, offsets[:-1], offsets[1:]) % np.uint64(parts)).astype(np.int32)
@@ -127,8 +129,9 @@ class _Block:
         # Bytes of equal rank stand together: codes of frequent words are low, so the upper ones are mostly zeros.
         planes = np.frombuffer(self.codes, np.uint32).view(np.uint8).reshape(-1, 4).T.ravel()
         packed = [_pack(lists=pa.array([self.lengths], pa.list_(pa.int32())), planes=pa.array([planes.tobytes()], pa.binary()),
-                        ids=pa.ListArray.from_arrays(pa.array([0, len(self.lengths)], pa.int32()), pa.concat_arrays(self.ids)))]
-        packed += [_pack(code=order[a:b].cast(pa.int32()), word=spelled[a:b]) for a, b in zip(cuts, cuts[1:])]
+                        ids=pa.ListArray.from_arrays(pa.array([0, len(self.lengths)], pa.int32()), pa.concat_arrays(self.ids)),
+                        order=pa.ListArray.from_arrays(pa.array([0, len(order)], pa.int32()), order.cast(pa.int32())))]
+        packed += [_pack(word=spelled[a:b]) for a, b in zip(cuts, cuts[1:])]
         return pa.record_batch({"block": pa.array(np.full(len(packed), uuid.uuid4().int >> 65)),
                                 "part": pa.array([-1, *part[cuts[:-1]].tolist()], pa.int32()), "packed": pa.array(packed, pa.binary())})
 
@@ -158,8 +161,8 @@ def _encode_words(ranks: Broadcast) -> Callable:
                     current, known = part, {}
                 vocabulary = _unpack(packed)
                 tokens = [known.get(word) or known.setdefault(word, encode(word)) for word in vocabulary.column("word").to_pylist()]
-                yield pa.record_batch({"block": pa.array([block.as_py()]), "packed": pa.array([
-                    _pack(code=vocabulary.column("code"), tokens=pa.array(tokens, pa.list_(pa.int32())))], pa.binary())})
+                yield pa.record_batch({"block": pa.array([block.as_py()]), "part": pa.array([part], pa.int32()),
+                                       "packed": pa.array([_pack(tokens=pa.array(tokens, pa.list_(pa.int32())))], pa.binary())})
 
     return run
 
@@ -172,11 +175,11 @@ def _reassemble(id_name: str, id_type: pa.DataType) -> Callable:
         lengths = rows.column("lists")[0].values.to_numpy()
         planes = np.frombuffer(rows.column("planes")[0].as_buffer(), np.uint8).reshape(4, -1)
         codes = np.ascontiguousarray(planes.T).view(np.uint32).ravel()
-        parts = [_unpack(packed) for packed in vocabulary.column("packed")]
+        parts = [_unpack(packed) for packed in vocabulary.sort_by("part").column("packed")]
         tokens = pa.array([], pa.list_(pa.int32()))
         if parts:
             spelled = pa.Table.from_batches(parts).combine_chunks()
-            tokens = spelled.column("tokens").chunk(0).take(pc.sort_indices(spelled.column("code")))
+            tokens = spelled.column("tokens").chunk(0).take(pc.sort_indices(rows.column("order")[0].values))
         taken = tokens.take(pa.array(codes))
         ends = np.concatenate(([0], np.cumsum(lengths)))
         offsets = taken.offsets.to_numpy()[ends] - taken.offsets[0].as_py()
@@ -197,12 +200,15 @@ def encode(docs: DataFrame, ranks: bytes, id_column: str = "doc_id", text_column
     bound_batches(spark)
     spelled = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = spelled.schema["id"].dataType.simpleString()
-    folder = workspace(spark, "coded")
-    parts = min(PARTS, 4 * max(1, spelled.rdd.getNumPartitions()))
-    spelled.mapInArrow(_code_words(parts), _CODED).write.parquet(folder)
-    coded = spark.read.parquet(folder)
+    n_inputs = max(1, spelled.rdd.getNumPartitions())
+    parts = min(PARTS, 4 * n_inputs)
+    table = f"coded_{uuid.uuid4().hex}"
+    (spelled.mapInArrow(_code_words(parts), _CODED).write.option("path", workspace(spark, "coded"))
+     .bucketBy(min(MOST_BUCKETS, n_inputs), "block").saveAsTable(table))
+    coded = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # only its name; the files are outside the warehouse
     tokens = (coded.filter("part >= 0").select("part", "block", "packed").repartition("part").sortWithinPartitions("part")
-              .mapInArrow(_encode_words(spark.sparkContext.broadcast(ranks)), "block long, packed binary"))
+              .mapInArrow(_encode_words(spark.sparkContext.broadcast(ranks)), _CODED))
     texts = coded.filter("part < 0").select("block", "packed")
     arrow_id = pa.int64() if id_type == "bigint" else pa.int32() if id_type == "int" else pa.string()
     return texts.groupBy("block").cogroup(tokens.groupBy("block")).applyInArrow(
