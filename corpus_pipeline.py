@@ -15,41 +15,51 @@ from candleworks.session import workspace
 from candleworks.sources.tables import read_table
 
 
-def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The rows with a unique ``row_key``, since ids may be missing or repeated; written, so that all reads see the same keys."""
+def _keyed(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a column of unique keys, and its name; ids won't do, since they may be missing or repeated.
+
+    In a table read straight from Parquet files, the key is a row's place in them, so that nothing is written. Any other
+    table is written with its keys first, so that all reads see the same ones.
+    """
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    if docs._jdf.queryExecution().analyzed().getClass().getSimpleName() == "LogicalRelation":
+        place = F.concat_ws(":", F.xxhash64("_metadata.file_path").cast("string"), F.col("_metadata.row_index").cast("string"))
+        return docs.select("*", place.alias(key)), key
     folder = workspace(spark, "rows")
-    docs.withColumn("row_key", F.monotonically_increasing_id()).write.parquet(folder)
-    return spark.read.parquet(folder)
+    docs.withColumn(key, F.monotonically_increasing_id()).write.parquet(folder)
+    return spark.read.parquet(folder), key
 
 
-def _by_key(rows: DataFrame) -> DataFrame:
+def _by_key(rows: DataFrame, key: str) -> DataFrame:
     """The rows under their keys, for operators that judge by ``doc_id``."""
-    return rows.withColumn("doc_id", F.col("row_key")).drop("row_key")
+    return rows.withColumn("doc_id", F.col(key)).drop(key)
 
 
-def _without(rows: DataFrame, dropped_keys: DataFrame) -> DataFrame:
-    return rows.join(dropped_keys.toDF("row_key"), "row_key", "left_anti").drop("row_key")
+def _without(rows: DataFrame, key: str, dropped_keys: DataFrame) -> DataFrame:
+    return rows.join(dropped_keys.toDF(key), key, "left_anti").drop(key)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
-    rows = _keyed(spark, docs)
-    classifier = cotrain.fit(rows.drop("row_key"), jobs.good_labels(spark, tables_dir))
-    return _without(rows, cotrain.score(_by_key(rows), classifier).filter("not kept").select("doc_id"))
+    """Drop the documents that the quality classifier rejects. Empty tables stay empty; null texts are judged as empty ones."""
+    rows, key = _keyed(spark, docs)
+    classifier = cotrain.fit(docs, jobs.good_labels(spark, tables_dir))
+    return _without(rows, key, cotrain.score(_by_key(rows, key), classifier).filter("not kept").select("doc_id"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each class of near copies, that with the smallest id; rows without an id come last."""
-    rows = _keyed(spark, docs)
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key").alias("place")
+    rows, key = _keyed(spark, docs)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("key")).alias("place")
     classes = near_copies.near_copies(rows.select(place, "text"), "place")
-    return _without(rows, classes.filter("place.row_key != class_id.row_key").select("place.row_key"))
+    return _without(rows, key, classes.filter("place.key != class_id.key").select("place.key"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that share too many words with benchmark items."""
-    rows, items = _keyed(spark, docs), read_table(spark, tables_dir, "benchmark")
-    return _without(rows, decontaminate.contamination(_by_key(rows), items).filter("contaminated").select("doc_id"))
+    """Drop the documents that share too many words with benchmark items; those without words stay."""
+    (rows, key), items = _keyed(spark, docs), read_table(spark, tables_dir, "benchmark")
+    return _without(rows, key, decontaminate.contamination(_by_key(rows, key), items).filter("contaminated").select("doc_id"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
