@@ -14,6 +14,7 @@ element that holds the page's main region is read, whatever its name.
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from candleworks.llm.words import blocks
 
 LABELLED_PAGES = 2000
+# Only the most frequent tags have costs of their own; longer names are no tags that pages share.
+KNOWN_TAGS, TAG_CHARS = 1000, 64
 LIGHTEST_TAG = 0.001
 WORDS_PER_NAT = 50
 
@@ -43,6 +46,7 @@ SKIPPED_NAMES = frozenset(
     "navigation newsletter notice notices notification pagination popup promo promotion related replies search "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 MAIN = frozenset(("article", "main"))
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 ENDED_BY_ITSELF = frozenset("p li dt dd tr td th option".split())
 
 
@@ -123,8 +127,20 @@ class PageReader(HTMLParser):
             self.items.append((None, data, self._in_main()))
 
 
+def _without_open_end(html: str) -> str:
+    """The page without a last tag that never ends, and with comments that never end as text.
+
+    The parser would look for their ends again from every sign in them.
+    """
+    unfinished = _TAG_START.search(html, html.rfind(">") + 1)
+    html = html[:unfinished.start()] if unfinished else html
+    last_end = html.rfind("-->") + 1
+    return html[:last_end] + html[last_end:].replace("<!--", "&lt;!--")
+
+
 def read_page(html: str) -> list[tuple[str | None, str, bool]]:
     """The page's items; its main region is the first ``main``, or without one the first ``article``."""
+    html = _without_open_end(html)
     for region in ("main", "article") if "<main" in html.lower() else ("article",):
         reader = PageReader(region)
         reader.feed(html)
@@ -160,22 +176,26 @@ def _count_tags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             items = read_page(html)
             if any(inside for _, _, inside in items):
                 seen.update((tag, inside and tag not in MAIN) for tag, _, inside in items if tag)
-        known = [(tag, inside, n) for (tag, inside), n in seen.items() if len(tag) < 20]
+        known = [(tag, inside, n) for (tag, inside), n in seen.items() if len(tag) <= TAG_CHARS]
         yield pa.record_batch([pa.array([row[k] for row in known], kind)
                                for k, kind in enumerate((pa.string(), pa.bool_(), pa.int64()))], ["tag", "inside", "n"])
 
 
 def learn_costs(pages: DataFrame, html_column: str = "html", labelled_pages: int = LABELLED_PAGES) -> dict[str, float]:
-    """What each tag costs, from at most ``labelled_pages`` pages that name their main region.
+    """What each tag costs, from at most ``labelled_pages`` different pages that name their main region.
+
+    They are those with the lowest hashes; the hashes are compared first, so that no task gathers whole pages.
 
     Tags seen about as often inside as outside cost next to nothing, as do unseen ones.
     """
-    html = F.col(html_column)
-    sample = (pages.filter(html.rlike("(?i)<(article|main)[ >]")).select(html.alias("html"))
-              .orderBy(F.xxhash64("html")).limit(labelled_pages))
-    totals = (sample.mapInArrow(_count_tags, "tag string, inside boolean, n long").groupBy("tag")
-              .agg(F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)), F.sum(F.when(F.col("inside"), 0).otherwise(F.col("n"))))
-              .orderBy(F.desc(F.col("tag").isin(*MAIN)), "tag").limit(1000).collect())
+    labelled = pages.filter(F.col(html_column).rlike("(?i)<(article|main)[ >]")).select(
+        F.xxhash64(html_column).alias("place"), F.col(html_column).alias("html"))
+    lowest = labelled.select("place").distinct().orderBy("place").limit(labelled_pages)
+    highest = lowest.agg(F.max("place")).first()[0]
+    sample = labelled.filter(F.col("place") <= F.lit(highest).cast("long")).groupBy("place").agg(F.min("html").alias("html")).select("html")
+    inside, outside = (F.sum(F.when(F.col("inside") == side, F.col("n")).otherwise(0)) for side in (True, False))
+    totals = (sample.mapInArrow(_count_tags, "tag string, inside boolean, n long").groupBy("tag").agg(inside, outside, F.sum("n").alias("n"))
+              .orderBy(F.desc(F.col("tag").isin(*MAIN)), F.desc("n"), "tag").limit(KNOWN_TAGS).drop("n").collect())
     return {tag: max(LIGHTEST_TAG, WORDS_PER_NAT * math.log((outside + 1) / (inside + 1))) for tag, inside, outside in totals}
 
 

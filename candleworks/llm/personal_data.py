@@ -39,9 +39,14 @@ _MARKS = np.isin(np.arange(256), list(b"@0123456789"))
 
 _DIGIT = f"(?:{'|'.join(DIGITS)}|[0-9])"
 _GROUP = rf"(?:[0-9]{{2,}}|{_DIGIT}(?:[\s-]+{_DIGIT})*)"
+_WHOLE_GROUP = rf"(?:[0-9]{{2,}}+|{_DIGIT}(?!\w)(?:[\s-]+{_DIGIT}(?!\w))*+)"
 _RUN = rf"(?:{_DIGIT}|[0-9]{{2,}})(?!\w)"
 _LABEL = "[a-z0-9-]{1,63}"
 _DOT = r"(?:\s+dot\s+|\.)"
+_SPELLED_DOT = re.compile(r"(?i)\s+dot\s+")
+# "jane at example.org" is an address if one of these words stands shortly before it; "a look at example.org" is none.
+CUE_CHARS = 40
+_CUE = re.compile(r"(?i)\b(?:e-?mails?|mail|write|contact|reach|send|address|inbox)\b")
 _INVISIBLE = "\u00ad\u200b-\u200f\u2060"
 _FOREIGN = _INVISIBLE + "Ͱ-ϿЀ-ԯ！-～"  # Greek, Cyrillic, full width
 _STYLED = "\U0001d400-\U0001d7ff"
@@ -64,6 +69,10 @@ def _digits(match: re.Match) -> str:
 
 
 def _address(match: re.Match) -> str:
+    """The address with its signs, or the text as it is where nothing but a bare "at" speaks for one."""
+    begin = match.start()
+    if "@" not in match[0] and not _SPELLED_DOT.search(match[0]) and not _CUE.search(match.string, max(0, begin - CUE_CHARS), begin):
+        return match[0]
     return re.sub(r"(?i)\s+dot\s+", ".", re.sub(r"(?i)\s+at\s+", "@", match[0]))
 
 
@@ -71,7 +80,9 @@ TRANSDUCERS: list[tuple[re.Pattern, Replace]] = [
     (re.compile(f"[{_FOREIGN}{_STYLED}]"), _letters),
     (re.compile(r"(?i)\s?[\[({<]\s?(?:at|@)\s?[\])}>]\s?"), lambda match: "@"),
     (re.compile(r"(?i)\s?[\[({<]\s?(?:dot|\.)\s?[\])}>]\s?"), lambda match: "."),
-    (re.compile(rf"(?i)(?<!\w){_GROUP}(?:\s+dot\s+{_GROUP}){{3}}(?!\w)"), _digits),
+    # A group without three more is passed over as a whole, so that no search begins again within it.
+    (re.compile(rf"(?i)(?<!\w)(?:{_GROUP}(?:\s+dot\s+{_GROUP}){{3}}(?!\w)|{_WHOLE_GROUP})"),
+     lambda match: _digits(match) if _SPELLED_DOT.search(match[0]) else match[0]),
     (re.compile(rf"(?i)(?<!\w)(?:plus[\s-]+|\+\s?)?{_DIGIT}(?:[\s-]+{_DIGIT}){{7,}}(?!\w)"), _digits),
     (re.compile(rf"(?i)(?<!\w)plus[\s-]+{_RUN}(?:[\s-]+{_RUN})*"), _digits),
     # After a spelled "at", the last part begins with a letter: "sold at 3.50" is no address.
