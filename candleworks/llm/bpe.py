@@ -35,7 +35,8 @@ from candleworks.llm.words import BATCH_BYTES, blocks, bound_batches, hashes, te
 from candleworks.session import workspace
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 12 << 20
+# Blocks end with a batch, so they hold 6 to 14 MB.
+BLOCK_BYTES = 6 << 20
 OUTPUT_ROWS = 1000
 PIECE_CHARS = 1 << 20
 
@@ -144,6 +145,7 @@ def _code_words(parts: int) -> Callable:
             if block.n_bytes >= BLOCK_BYTES:
                 yield block.packed(parts)
                 block = _Block()
+                pa.default_memory_pool().release_unused()
         if block.lengths:
             yield block.packed(parts)
 
@@ -171,6 +173,7 @@ def _reassemble(id_name: str, id_type: pa.DataType) -> Callable:
     schema = pa.schema([(id_name, id_type), ("token_ids", pa.list_(pa.int32()))])
 
     def run(texts: pa.Table, vocabulary: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         rows = _unpack(texts.column("packed")[0])
         lengths = rows.column("lists")[0].values.to_numpy()
         planes = np.frombuffer(rows.column("planes")[0].as_buffer(), np.uint8).reshape(4, -1)
