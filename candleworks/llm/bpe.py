@@ -45,6 +45,8 @@ MOST_BUCKETS = 100_000
 
 _CODED = "block long, part int, packed binary"
 _PACKING = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5))
+# Vocabularies are stored twice, and sorted words gain from a longer search.
+_WORD_PACKING = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 12))
 
 
 def read_ranks(path: str) -> bytes:
@@ -92,9 +94,9 @@ def _pieces(text: str) -> Iterator[str]:
 _CUT = regex.compile(r"(?<=\S) (?=\S)")
 
 
-def _pack(**columns: pa.Array) -> bytes:
+def _pack(options: pa.ipc.IpcWriteOptions = _PACKING, **columns: pa.Array) -> bytes:
     sink, batch = pa.BufferOutputStream(), pa.record_batch(columns)
-    with pa.ipc.new_stream(sink, batch.schema, options=_PACKING) as stream:
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as stream:
         stream.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
@@ -132,7 +134,7 @@ class _Block:
         packed = [_pack(lists=pa.array([self.lengths], pa.list_(pa.int32())), planes=pa.array([planes.tobytes()], pa.binary()),
                         ids=pa.ListArray.from_arrays(pa.array([0, len(self.lengths)], pa.int32()), pa.concat_arrays(self.ids)),
                         order=pa.ListArray.from_arrays(pa.array([0, len(order)], pa.int32()), order.cast(pa.int32())))]
-        packed += [_pack(word=spelled[a:b]) for a, b in zip(cuts, cuts[1:])]
+        packed += [_pack(_WORD_PACKING, word=spelled[a:b]) for a, b in zip(cuts, cuts[1:])]
         return pa.record_batch({"block": pa.array(np.full(len(packed), uuid.uuid4().int >> 65)),
                                 "part": pa.array([-1, *part[cuts[:-1]].tolist()], pa.int32()), "packed": pa.array(packed, pa.binary())})
 
