@@ -19,10 +19,24 @@ BITS = 4
 PARTS = 4096
 
 
-def string_key(value: Column) -> Column:
-    """The first six bytes as a number that sorts like the string; null sorts first."""
-    prefix = F.rpad(F.hex(F.substring(F.encode(value, "UTF-8"), 1, 6)), 12, "0")
-    return F.coalesce(F.conv(prefix, 16, 10).cast("long"), F.lit(-1))
+def _string_cuts(values: DataFrame, name: str, steps: list[float]) -> list[str]:
+    """The strings at the given shares of the rows in string order, whole values compared.
+
+    Each distinct value is counted once and sorted with the others over all partitions. Only the
+    partitions' totals, one row each, are added up in one place.
+    """
+    spark = values.sparkSession
+    folder = workspace(spark, "values")
+    counted = values.filter(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).count()
+    counted.orderBy("value").withColumn("run", F.spark_partition_id()).write.parquet(folder)
+    counted = spark.read.parquet(folder)
+    earlier = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = counted.groupBy("run").agg(F.sum("count").alias("size")).select(
+        "run", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before"), F.sum("size").over(Window.partitionBy()).alias("total"))
+    upto = F.sum("count").over(Window.partitionBy("run").orderBy("value")) + F.col("before")
+    ranked = counted.join(F.broadcast(runs), "run").select("value", "total", upto.alias("upto"))
+    cuts = ranked.agg(*(F.min(F.when(F.col("upto") >= F.col("total") * step, F.col("value"))) for step in steps)).first()
+    return [cut for cut in cuts if cut is not None]
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -68,24 +82,27 @@ def hilbert_index(cells: DataFrame, axes: list[str], bits: int) -> DataFrame:
 def cut_runs(rows: DataFrame, axes: dict[str, Column], n_shards: int, order: list[str], bits: int = BITS) -> DataFrame:
     """Add ``shard`` and ``slot``: runs along the curve whose row counts differ by one at most.
 
-    ``axes`` names numeric columns of metadata. Each is quantised at its own quantiles, so
-    its steps hold about equally many rows. Rows of a cell are spread over parts by the hash
+    ``axes`` names numbers or strings of metadata. Each is quantised at its own quantiles, so
+    its steps hold about equally many rows; strings are ordered by all their bytes. Rows of a cell are spread over parts by the hash
     of the ``order`` columns and sorted by these columns; only rows equal in all of them may swap
     places. Nulls in an axis take its lowest step. An empty table gives no rows.
     """
     spark = rows.sparkSession
     folder = workspace(spark, "curve")
-    rows.withColumns({f"_{name}": value.cast("double") for name, value in axes.items()}).write.parquet(f"{folder}/rows")
+    strings = {name for name, value in axes.items() if rows.select(value).schema[0].dataType.typeName() == "string"}
+    rows.withColumns({f"_{name}": value if name in strings else value.cast("double") for name, value in axes.items()}
+                     ).write.parquet(f"{folder}/rows")
     keyed = spark.read.parquet(f"{folder}/rows")
     steps = [k / (1 << bits) for k in range(1, 1 << bits)]
-    cuts = keyed.agg(*(F.percentile_approx(f"_{name}", steps, 10_000).alias(name) for name in axes)).first()
+    numbers = [name for name in axes if name not in strings]
+    found = keyed.agg(F.count("*"), *(F.percentile_approx(f"_{name}", steps, 10_000) for name in numbers)).first()
+    total, cuts = found[0], dict(zip(numbers, found[1:])) | {name: _string_cuts(keyed, f"_{name}", steps) for name in strings}
     quantised = {f"_{name}": sum((F.when(F.col(f"_{name}") > cut, 1).otherwise(0) for cut in sorted(set(cuts[name] or []))), F.lit(0))
                  for name in axes}
     cells = keyed.withColumns(quantised)
 
     names = list(quantised)
     counted = hilbert_index(cells.groupBy(*names).count(), names, bits)  # at most 2**(bits * axes) rows
-    total = keyed.count()
     parts = F.ceil(F.col("count") * PARTS / F.lit(max(1, total))).cast("int")
     placed = (cells.join(F.broadcast(counted.select(*names, "curve", parts.alias("parts"))), names)
               .withColumn("part", F.pmod(F.xxhash64(*order), "parts")).drop("parts", *names))

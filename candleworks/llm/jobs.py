@@ -66,8 +66,8 @@ def metadata_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     docs = read_table(spark, tables_dir, "documents").select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
-        hilbert.string_key(F.col("lang")).alias("lang_key"), hilbert.string_key(F.col("source")).alias("source_key"))
-    axes = {"by_lang": F.col("lang_key"), "by_source": F.col("source_key"), "by_size": F.col("size")}
+        "lang", "source")
+    axes = {"by_lang": F.col("lang"), "by_source": F.col("source"), "by_size": F.col("size")}
     return hilbert.cut_runs(docs, axes, 16, ["doc_id", "text_crc32", "size"]).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"))

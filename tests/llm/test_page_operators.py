@@ -63,3 +63,14 @@ def test_shards_are_equal_runs_with_gapless_slots(spark):
     rows = hilbert.cut_runs(docs.union(docs.limit(1)), {"by_size": F.col("size"), "by_id": F.col("doc_id")}, 16, ["doc_id"]).collect()
     slots = [sorted(r.slot for r in rows if r.shard == s) for s in range(16)]
     assert len(rows) == 1004 and {len(s) for s in slots} == {62, 63} and all(s == list(range(len(s))) for s in slots)
+
+
+def test_sources_with_a_long_common_beginning_are_told_apart(spark):
+    sources = [f"https://www.example.org/{name}" for name in "abcdefgh"]
+    docs = spark.range(4000).selectExpr("id doc_id", f"element_at(array({', '.join(map(repr, sources))}), int(id % 8) + 1) source")
+    docs = docs.union(spark.sql("select 4000L, cast(null as string)"))
+    rows = hilbert.cut_runs(docs, {"by_source": F.col("source")}, 8, ["doc_id"]).collect()
+    assert len(rows) == 4001
+    shards = {source: {r.shard for r in rows if r.source == source} for source in sources}
+    assert all(len(found) <= 2 for found in shards.values())
+    assert len(set().union(*shards.values())) == 8
