@@ -6,12 +6,13 @@ fitted to each view of the labelled rows. Over several rounds, each model labels
 unlabelled rows it is surest of, and these become training rows of the other one. Weights that
 calibrate and combine the two views are fitted to labelled rows that took no part.
 
-Fitting uses samples of fixed size; scoring covers every document.
+At most ``LABELLED_ROWS`` labelled rows are used. All other documents take part in every round:
+their features are stored once in compact form, and each task returns only sums over its rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -21,14 +22,19 @@ from pyspark.sql import functions as F
 
 from candleworks.llm.perplexity import measure
 from candleworks.llm.words import blocks, hashes, mix, runs, sums_by_row, text_bytes
+from candleworks.session import workspace
 
 LABELLED_ROWS = 12_000
-UNLABELLED_ROWS = 6_000
 TELLING_WORDS = 400
 STEM_BYTES = 5
 ROUNDS = 5
 SHARE_PER_ROUND = 0.02
+STEPS_PER_ROUND = 2
+SURE = 3.0
 METADATA_BINS = 64
+TEXT_NUMBERS = 8
+SLICE_ROWS = 4096
+MERGING_TASKS = 8
 
 _BYTES = np.arange(256)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -59,18 +65,31 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
-def fit_linear(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 25) -> Linear:
-    """Logistic regression by Newton's method, with a quadratic penalty on the weights."""
-    mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
-    z = np.column_stack(((x - mean) / scale, np.ones(len(x)))).astype(np.float64)
-    ridge = np.full(z.shape[1], penalty)
+def _standard(x: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    return np.column_stack(((x - mean) / scale, np.ones(len(x)))).astype(np.float64)
+
+
+def _slopes(z: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and curvature of the logistic loss, summed over the rows."""
+    p = sigmoid(np.clip(z @ w, -30, 30))
+    return z.T @ (p - y), (z * (p * (1 - p) + 1e-6)[:, None]).T @ z
+
+
+def _step(w: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, penalty: float = 1.0) -> np.ndarray:
+    """Newton's step, with a quadratic penalty on all weights but the intercept."""
+    ridge = np.full(len(w), penalty)
     ridge[-1] = 1e-6
-    w = np.zeros(z.shape[1])
+    return np.linalg.solve(curvature + np.diag(ridge), gradient + ridge * w)
+
+
+def fit_linear(x: np.ndarray, y: np.ndarray, mean: np.ndarray | None = None, scale: np.ndarray | None = None,
+               steps: int = 25) -> Linear:
+    """Logistic regression by Newton's method; the rows' own mean and spread unless others are given."""
+    if mean is None:
+        mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
+    z, w = _standard(x, mean, scale), np.zeros(x.shape[1] + 1)
     for _ in range(steps):
-        p = sigmoid(np.clip(z @ w, -30, 30))
-        gradient = z.T @ (p - y) + ridge * w
-        curvature = (z * (p * (1 - p) + 1e-6)[:, None]).T @ z + np.diag(ridge)
-        step = np.linalg.solve(curvature, gradient)
+        step = _step(w, *_slopes(z, y, w))
         w -= step
         if np.abs(step).max() < 1e-4:
             break
@@ -92,7 +111,7 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def text_features(column: pa.Array, telling: np.ndarray) -> np.ndarray:
     """Presence of each telling word (their hashes are sorted), then shares of the text's make-up."""
     row, word = _words(column)
-    x = np.zeros((len(column), len(telling) + 8), np.float32)
+    x = np.zeros((len(column), len(telling) + TEXT_NUMBERS), np.float32)
     if len(telling):
         at = np.minimum(np.searchsorted(telling, word), len(telling) - 1)
         hit = telling[at] == word
@@ -141,34 +160,132 @@ def telling_words(labelled: DataFrame, n: int = TELLING_WORDS) -> np.ndarray:
     return np.sort(rows.column("word").to_numpy().view(np.uint64))
 
 
-def co_train(text: np.ndarray, metadata: np.ndarray, good: np.ndarray, free_text: np.ndarray, free_metadata: np.ndarray,
+def _packed(x: np.ndarray) -> pa.Array:
+    """Each row's bytes as a binary value."""
+    x = np.ascontiguousarray(x)
+    width = x.shape[1] * x.itemsize
+    return pa.Array.from_buffers(pa.binary(width), len(x), [None, pa.py_buffer(x)]).cast(pa.binary())
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], n_telling: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Text and metadata features of the stored rows, a few thousand at a time."""
+    n_present = n_telling + METADATA_BINS + 12
+    for batch in batches:
+        for begin in range(0, batch.num_rows, SLICE_ROWS):
+            part = batch.slice(begin, SLICE_ROWS)
+            bits = np.frombuffer(b"".join(part.column("present").to_pylist()), np.uint8).reshape(part.num_rows, -1)
+            numbers = np.frombuffer(b"".join(part.column("numbers").to_pylist()), np.float32).reshape(part.num_rows, -1)
+            present = np.unpackbits(bits, axis=1, count=n_present).astype(np.float32)
+            yield (np.hstack((present[:, :n_telling], numbers[:, :-1])), np.hstack((present[:, n_telling:], numbers[:, -1:])))
+
+
+class Unlabelled:
+    """Features of all unlabelled documents, about 100 bytes each, and sums over them."""
+
+    def __init__(self, docs: DataFrame, telling: np.ndarray) -> None:
+        self.n_telling = len(telling)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in blocks(batches, "text"):
+                text, metadata = text_features(part.column("text"), telling), _metadata(part)
+                present = np.hstack((text[:, :-TEXT_NUMBERS], metadata[:, :-1])).astype(bool)
+                yield pa.record_batch({"present": _packed(np.packbits(present, axis=1)),
+                                       "numbers": _packed(np.hstack((text[:, -TEXT_NUMBERS:], metadata[:, -1:])))})
+
+        folder = workspace(docs.sparkSession, "features")
+        docs.select("text", "lang", "source", "n_chars").mapInArrow(run, "present binary, numbers binary").write.parquet(folder)
+        self.rows = docs.sparkSession.read.parquet(folder)
+
+    def total(self, measure_rows: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
+        """The sum of ``measure_rows(text, metadata)``, an array of ``size`` numbers, over all rows.
+
+        Tasks return one array each. A fixed number of tasks adds these up before they reach the driver.
+        """
+        n_telling = self.n_telling
+
+        def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(size)
+            for text, metadata in _unpacked(batches, n_telling):
+                total += measure_rows(text, metadata)
+            yield pa.record_batch({"total": _packed(total[None, :])})
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(size)
+            for batch in batches:
+                for value in batch.column("total"):
+                    total += np.frombuffer(value.as_py())
+            yield pa.record_batch({"total": _packed(total[None, :])})
+
+        merged = self.rows.mapInArrow(sums, "total binary").repartition(MERGING_TASKS).mapInArrow(merge, "total binary")
+        return sum((np.frombuffer(row.total) for row in merged.collect()), np.zeros(size))
+
+
+_EDGES = np.linspace(-30, 30, 1201)
+
+
+def _counts(logit: np.ndarray) -> np.ndarray:
+    return np.histogram(logit, _EDGES)[0]
+
+
+def _bounds(counts: np.ndarray, n_low: float, n_high: float) -> tuple[float, float]:
+    """Log odds up to which about ``n_low`` rows lie, and from which ``n_high`` do; rows of one step stay together."""
+    low = _EDGES[1:][min(np.searchsorted(np.cumsum(counts), n_low), len(counts) - 1)]
+    high = _EDGES[:-1][::-1][min(np.searchsorted(np.cumsum(counts[::-1]), n_high), len(counts) - 1)]
+    return min(low, -SURE), max(high, SURE)
+
+
+def co_train(text: np.ndarray, metadata: np.ndarray, good: np.ndarray, free: Unlabelled,
              rounds: int = ROUNDS, share: float = SHARE_PER_ROUND) -> tuple[Linear, Linear, Linear]:
     """Fit both views, let each teach the other, and fit the weights that combine them.
 
-    Every fourth labelled row is kept out of training, for calibration.
+    In round r, each view labels the ``r * share`` of the unlabelled rows that it is surest of. Together
+    these weigh at most as much as the labelled rows. Every fourth labelled row is kept out of training,
+    for calibration.
     """
     apart = np.arange(len(good)) % 4 == 3
-    views = [[text[~apart], good[~apart]], [metadata[~apart], good[~apart]]]
-    free, left = (free_text, free_metadata), np.ones(len(free_text), bool)
-    models = [fit_linear(*view) for view in views]
-    for _ in range(rounds):
-        for teacher, student in ((0, 1), (1, 0)):
-            open_rows = np.flatnonzero(left)
-            surest = models[teacher].logit(free[teacher][open_rows])
-            for label, order, part in ((1.0, np.argsort(-surest, kind="stable"), good.mean()), (0.0, np.argsort(surest, kind="stable"), 1 - good.mean())):
-                taken = order[:int(share * part * len(left))]
-                taken = open_rows[taken[surest[taken] > 3 if label else surest[taken] < -3]]
-                left[taken] = False
-                views[student] = [np.concatenate((views[student][0], free[student][taken])),
-                                  np.concatenate((views[student][1], np.full(len(taken), label)))]
-        models = [fit_linear(*view) for view in views]
+    views, y = (text[~apart], metadata[~apart]), good[~apart]
+    widths = [x.shape[1] for x in views]
+    moments = free.total(lambda *x: np.concatenate([[len(x[0])], *(f(v) for v in x for f in (
+        lambda v: v.sum(axis=0, dtype=np.float64), lambda v: (v.astype(np.float64) ** 2).sum(axis=0)))]), 1 + 2 * sum(widths))
+    n_free, at, models = moments[0], 1, []
+    for x, width in zip(views, widths):
+        mean = (moments[at:at + width] + x.sum(axis=0)) / (n_free + len(x))
+        square = (moments[at + width:at + 2 * width] + (x.astype(np.float64) ** 2).sum(axis=0)) / (n_free + len(x))
+        models.append(fit_linear(x, y, mean, np.sqrt(np.maximum(square - mean ** 2, 0)) + 0.02))
+        at += 2 * width
+    cuts = np.cumsum([part for width in widths for part in (1, width + 1, (width + 1) ** 2)])
+    for number in range(1, rounds + 1 if n_free else 1):
+        teachers = list(models)
+        counts = free.total(lambda *x: np.concatenate([_counts(m.logit(v)) for m, v in zip(teachers, x)]), 2 * (len(_EDGES) - 1))
+        wanted = number * share * n_free
+        bounds = [_bounds(c, wanted * (1 - good.mean()), wanted * good.mean()) for c in np.split(counts, 2)]
+        for _ in range(STEPS_PER_ROUND):
+            def taught(*x: np.ndarray) -> np.ndarray:
+                parts = []
+                for student in (0, 1):
+                    low, high = bounds[1 - student]
+                    sure = teachers[1 - student].logit(x[1 - student])
+                    taken = (sure <= low) | (sure >= high)
+                    model = models[student]
+                    gradient, curvature = _slopes(_standard(x[student][taken], model.mean, model.scale), sure[taken] > 0, model.weights)
+                    parts += [[taken.sum()], gradient, curvature.ravel()]
+                return np.concatenate(parts)
+
+            sums, stepped = np.split(free.total(taught, cuts[-1]), cuts[:-1]), []
+            for student, (model, x) in enumerate(zip(models, views)):
+                n_taken, gradient, curvature = sums[3 * student:3 * student + 3]
+                weight = min(1.0, len(y) / max(1.0, n_taken[0]))
+                own_gradient, own_curvature = _slopes(_standard(x, model.mean, model.scale), y, model.weights)
+                step = _step(model.weights, own_gradient + weight * gradient,
+                             own_curvature + weight * curvature.reshape(own_curvature.shape))
+                stepped.append(model._replace(weights=model.weights - step))
+            models = stepped
     logits = np.column_stack((models[0].logit(text[apart]), models[1].logit(metadata[apart])))
     return models[0], models[1], fit_linear(logits, good[apart])
 
 
-def fit(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS,
-        unlabelled_rows: int = UNLABELLED_ROWS) -> Classifier | None:
-    """Train on samples drawn by the hash of ``doc_id``; None unless both labels occur."""
+def fit(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> Classifier | None:
+    """Train on labelled rows drawn by the hash of ``doc_id`` and on all other rows; None unless both labels occur."""
     known = labels.select(F.col("doc_id").alias("labelled"), F.col("good").cast("double").alias("good")).dropna().dropDuplicates(["labelled"])
     picked = known.orderBy(F.xxhash64("labelled"), "labelled").limit(labelled_rows)
     columns = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -177,20 +294,18 @@ def fit(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS,
     if labelled.agg(F.count_distinct("good")).first()[0] < 2:
         return None
     telling = telling_words(labelled)
-    others = docs.join(known, F.col("doc_id") == F.col("labelled"), "left_anti").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(unlabelled_rows)
-    free = docs.join(F.broadcast(others.distinct()), "doc_id").select(*columns, F.lit(None).cast("double").alias("good"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches, "text"):
             x = np.hstack((text_features(part.column("text"), telling), _metadata(part)))
-            yield pa.record_batch({"doc_id": part.column("doc_id"), "x": pa.array([row.tobytes() for row in x], pa.binary()), "good": part.column("good")})
+            yield pa.record_batch({"doc_id": part.column("doc_id"), "x": _packed(x), "good": part.column("good")})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = labelled.union(free).mapInArrow(run, f"doc_id {id_type}, x binary, good double").toPandas().sort_values(["doc_id", "x"])
+    rows = labelled.mapInArrow(run, f"doc_id {id_type}, x binary, good double").toPandas().sort_values(["doc_id", "x"])
     x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(len(rows), -1)
-    good, cut = rows["good"].to_numpy(), len(telling) + 8
-    has = ~np.isnan(good)
-    return Classifier(telling, *co_train(x[has, :cut], x[has, cut:], good[has], x[~has, :cut], x[~has, cut:]))
+    cut = len(telling) + TEXT_NUMBERS
+    others = docs.join(F.broadcast(picked), F.col("doc_id") == F.col("labelled"), "left_anti")
+    return Classifier(telling, *co_train(x[:, :cut], x[:, cut:], rows["good"].to_numpy(), Unlabelled(others, telling)))
 
 
 def _metadata(part: pa.RecordBatch) -> np.ndarray:

@@ -9,6 +9,8 @@ from collections import Counter
 
 import tiktoken
 
+from pyspark.sql import functions as F
+
 from candleworks.llm import bpe, cotrain, decontaminate, near_copies, perplexity, personal_data
 
 TEXTS = ["the theatre isn't  open\n\n at 10:45", None, "", "   ", "héllo wörld 😀 the", "a" * 5000, "x\t\ty the the the",
@@ -147,3 +149,19 @@ def test_classifier_is_right_on_held_out_rows(spark):
     model = cotrain.fit(docs, docs.filter("doc_id < 600").select("doc_id", "good"))
     judged = {r.doc_id: r.kept for r in cotrain.score(docs, model).collect()}
     assert sum(judged[i] == good for i, *_, good in rows[600:]) > 0.95 * 600
+
+
+def test_classifier_learns_from_a_source_without_labels(spark):
+    rng = random.Random(5)
+    fine, poor, both = words(rng, 30), words(rng, 30), words(rng, 100)
+    rows = []
+    for i in range(3000):
+        rare = i >= 600 and i % 50 == 0
+        good = not rare and rng.random() < 0.6
+        text = " ".join(rng.choices(both, k=30) + rng.choices(fine if good else poor, k=6))
+        rows.append((i, text, "en", "rare" if rare else rng.choice("abc"), 200, good))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, good boolean")
+    model = cotrain.fit(docs, docs.filter("doc_id < 600").select("doc_id", "good"))
+    odds = {r.source: r.odds for r in cotrain.score(docs, model).join(docs.select("doc_id", "source"), "doc_id")
+            .groupBy("source").agg(F.avg("metadata_log_odds").alias("odds")).collect()}
+    assert odds["rare"] < min(odds[source] for source in "abc") - 1
