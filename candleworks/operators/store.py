@@ -55,6 +55,22 @@ def current_documents(states: DataFrame) -> DataFrame:
                          *[lenient_value(f, F.col(f)) for f in CANDLE_FIELDS])
 
 
+def candle_history(writes: DataFrame) -> DataFrame:
+    """Every state that a document has had, and from when until when it held.
+
+    States are taken after all writes of one instant, folded field by field as in ``current_states``. A write that
+    changes nothing adds no row, and a state that returns later gives a new one. ``valid_to`` is null for the current state.
+    """
+    instants = parse_writes(writes).groupBy("doc_id", "written_at").agg(
+        *[F.max_by(F.col(f), F.when(F.col(f)["kind"] != ABSENT, F.col("batch_id"))).alias(f) for f in CANDLE_FIELDS])
+    order = Window.partitionBy("doc_id").orderBy("written_at")
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    folded = instants.select("doc_id", "written_at", *[F.last(f, ignorenulls=True).over(upto).alias(f) for f in CANDLE_FIELDS])
+    states = folded.select("doc_id", "written_at", F.struct(*[lenient_value(f, F.col(f)) for f in CANDLE_FIELDS]).alias("state"))
+    new = states.withColumn("before", F.lag("state").over(order)).filter(~F.col("state").eqNullSafe(F.col("before")))
+    return new.select("doc_id", F.col("written_at").alias("valid_from"), F.lead("written_at").over(order).alias("valid_to"), "state.*")
+
+
 def replay_report(writes: DataFrame) -> DataFrame:
     """Keys written more than once: how often, in how many batches, and what changed."""
     parsed = parse_writes(writes)
@@ -150,5 +166,5 @@ def candle_documents(candles_df: DataFrame) -> DataFrame:
     return candles_df.select(store_key("symbol", "window_start").alias("doc_id"), doc.alias("doc"))
 
 
-__all__ = ["parse_writes", "write_values", "current_states", "current_documents", "replay_report",
+__all__ = ["parse_writes", "write_values", "current_states", "current_documents", "candle_history", "replay_report",
            "doc_id_mismatches", "latest_candles", "emit_latency_by_hour", "candle_documents", "TAIL_LINES"]

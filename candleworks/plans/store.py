@@ -11,7 +11,7 @@ from candleworks.operators import reports as R
 from candleworks.operators import store as S
 from candleworks.session import workspace
 from candleworks.sinks import files
-from candleworks.sources.tables import candle_writes
+from candleworks.sources.tables import candle_writes, topic_candle_writes
 
 
 def states(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,6 +31,11 @@ def upsert_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.current_documents(states(spark, tables_dir))
 
 
+def candle_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state that a stored candle has had, and when it held."""
+    return S.candle_history(topic_candle_writes(spark, tables_dir))
+
+
 def replay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keys written more than once, and whether rewrites changed them."""
     return S.replay_report(candle_writes(spark, tables_dir))

@@ -25,10 +25,10 @@ def complete_versions(spark: SparkSession, folder: str) -> list[int]:
     return _numbers(spark, folder, True)
 
 
-def write_version(table: DataFrame, folder: str) -> int:
-    """Write the table as the next version and return its number."""
+def write_version(table: DataFrame, folder: str, by: tuple[str, ...] = ()) -> int:
+    """Write the table as the next version, in one directory per value of the columns ``by``, and return its number."""
     number = max(_numbers(table.sparkSession, folder, False), default=0) + 1
-    table.write.parquet(f"{folder}/v{number}")
+    table.write.partitionBy(*by).parquet(f"{folder}/v{number}")
     return number
 
 
