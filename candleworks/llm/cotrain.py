@@ -51,7 +51,8 @@ class Linear(NamedTuple):
     weights: np.ndarray
 
     def logit(self, x: np.ndarray) -> np.ndarray:
-        return np.clip((x - self.mean) / self.scale @ self.weights[:-1] + self.weights[-1], -30, 30)
+        slope = self.weights[:-1] / self.scale
+        return np.clip(x @ slope + (self.weights[-1] - self.mean @ slope), -30, 30)
 
 
 class Classifier(NamedTuple):
