@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candleworks.llm.perplexity import measure
-from candleworks.llm.words import blocks, hashes, mix, runs, sums_by_row, text_bytes
+from candleworks.llm.words import blocks, bound_batches, hashes, mix, runs, sums_by_row, text_bytes
 from candleworks.session import workspace
 
 LABELLED_ROWS = 12_000
@@ -287,6 +287,7 @@ def co_train(text: np.ndarray, metadata: np.ndarray, good: np.ndarray, free: Unl
 
 def fit(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS) -> Classifier | None:
     """Train on labelled rows drawn by the hash of ``doc_id`` and on all other rows; None unless both labels occur."""
+    bound_batches(docs.sparkSession)
     known = labels.select(F.col("doc_id").alias("labelled"), F.col("good").cast("double").alias("good")).dropna().dropDuplicates(["labelled"])
     picked = known.orderBy(F.xxhash64("labelled"), "labelled").limit(labelled_rows)
     columns = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -321,6 +322,7 @@ def score(docs: DataFrame, classifier: Classifier | None) -> DataFrame:
     """
     if classifier is None:
         return docs.select("doc_id", F.lit(0.0).alias("text_log_odds"), F.lit(0.0).alias("metadata_log_odds"), F.lit(0.5).alias("quality"), F.lit(True).alias("kept"))
+    bound_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

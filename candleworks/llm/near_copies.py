@@ -38,7 +38,7 @@ BINS = 32
 FREQUENCY_BITS = 20
 LEAST_WEIGHT = 2.5
 HUB_ROUNDS = 2
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 PIECE_TEXTS = 1024
 PIECE_BYTES = 1 << 20
 COLUMNS = 4096

@@ -9,7 +9,6 @@ which keeps the work at a few vector operations per byte, however long a text is
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +18,7 @@ from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 1 << 20
 BATCH_BYTES = 8 << 20
+PART_BYTES = 1 << 16
 SPACES = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -87,22 +87,34 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    def of(base: int) -> np.ndarray:
-        factors = np.full(n, base, np.uint64)
-        factors[0] = 1
-        return np.multiply.accumulate(factors)
+def _powers(base: int, n: int) -> np.ndarray:
+    factors = np.full(n, base, np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
 
-    return of(_BASE), of(pow(_BASE, -1, 2**64))
+
+_INVERSE = pow(_BASE, -1, 2**64)
+_POWERS, _INVERSES = _powers(_BASE, PART_BYTES), _powers(_INVERSE, PART_BYTES)
 
 
 def hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span; equal bytes have equal hashes wherever they stand."""
-    power, inverse = _powers(1 << max(20, int(len(data)).bit_length()))
+    """A 64-bit hash of each span; equal bytes have equal hashes wherever they stand.
+
+    The sums are built part by part, so that a small table of powers serves data of any length.
+    """
+    n_parts = len(data) // PART_BYTES + 1
+    power, inverse = (_powers(pow(base, PART_BYTES, 2**64), n_parts) for base in (_BASE, _INVERSE))
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * power[:len(data)], out=sums[1:])
-    return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
+    for k, begin in enumerate(range(0, len(data), PART_BYTES)):
+        values = _BYTE_VALUES[data[begin:begin + PART_BYTES]]
+        values *= _POWERS[:len(values)]
+        values *= power[k]
+        values[:1] += sums[begin:begin + 1]
+        np.cumsum(values, out=sums[begin + 1:begin + 1 + len(values)])
+    found = sums[end] - sums[start]
+    found *= _INVERSES[start % PART_BYTES]
+    found *= inverse[start // PART_BYTES]
+    return mix(found + (end - start).astype(np.uint64))
 
 
 def shingles(hashed: np.ndarray, row: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import time
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from candleworks.llm import main_text, personal_data
+from candleworks.llm.words import hashes
 
 
 @pytest.mark.parametrize("part", ["one ", "1 2 3 4 5 6 7 8 9 0\n", "one dot ", "one one dot ", "192 dot 1 dot 2, ", "a.b at ", "plus one "])
@@ -43,3 +46,17 @@ def test_a_bare_at_makes_no_address(text):
     ("room 5 192 dot 168 dot 1 dot 10", "192 dot 168 dot 1 dot 10"), ("from 7 to 10 dot 0 dot 0 dot 7", "10 dot 0 dot 0 dot 7")])
 def test_disguises_are_still_found(text, found):
     assert [text[start:end] for _, start, end, _ in personal_data.find_all(text, True)] == [found]
+
+
+def test_hashes_need_little_memory_beside_the_text():
+    data = np.resize(np.frombuffer(b"a few words that come again and again ", np.uint8), 3 << 20)
+    start = np.array([0, 38, 65_512, len(data) - 5])
+    tracemalloc.start()
+    try:
+        found = hashes(data, start, start + [38, 38, 38, 5])
+        kept, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found[0] == found[1] == found[2] == hashes(data[:38], np.array([0]), np.array([38]))[0]
+    assert found[3] == hashes(data[-5:], np.array([0]), np.array([5]))[0]
+    assert peak < 10 * len(data) and kept < 100_000
