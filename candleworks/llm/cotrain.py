@@ -12,7 +12,7 @@ their features are stored once in compact form, and each task returns only sums
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +34,9 @@ SURE = 3.0
 METADATA_BINS = 64
 TEXT_NUMBERS = 8
 SLICE_ROWS = 4096
+STANDARD_ROWS = 512
 MERGING_TASKS = 8
+CHUNK_NUMBERS = 4096
 
 _BYTES = np.arange(256)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -54,6 +56,17 @@ class Linear(NamedTuple):
         slope = self.weights[:-1] / self.scale
         return np.clip(x @ slope + (self.weights[-1] - self.mean @ slope), -30, 30)
 
+    def slopes(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Gradient and curvature of the logistic loss, summed over the rows, of which few at a time are standardised."""
+        n = len(self.weights)
+        gradient, curvature = np.zeros(n), np.zeros((n, n))
+        for begin in range(0, len(x), STANDARD_ROWS):
+            z = _standard(x[begin:begin + STANDARD_ROWS], self.mean, self.scale)
+            p = sigmoid(np.clip(z @ self.weights, -30, 30))
+            gradient += z.T @ (p - y[begin:begin + STANDARD_ROWS])
+            curvature += (z * (p * (1 - p) + 1e-6)[:, None]).T @ z
+        return gradient, curvature
+
 
 class Classifier(NamedTuple):
     words: np.ndarray
@@ -70,10 +83,9 @@ def _standard(x: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
     return np.column_stack(((x - mean) / scale, np.ones(len(x)))).astype(np.float64)
 
 
-def _slopes(z: np.ndarray, y: np.ndarray, w: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Gradient and curvature of the logistic loss, summed over the rows."""
-    p = sigmoid(np.clip(z @ w, -30, 30))
-    return z.T @ (p - y), (z * (p * (1 - p) + 1e-6)[:, None]).T @ z
+def _squares(x: np.ndarray) -> np.ndarray:
+    """Sum of squares of each column."""
+    return np.einsum("ij,ij->j", x, x, dtype=np.float64)
 
 
 def _step(w: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, penalty: float = 1.0) -> np.ndarray:
@@ -88,13 +100,13 @@ def fit_linear(x: np.ndarray, y: np.ndarray, mean: np.ndarray | None = None, sca
     """Logistic regression by Newton's method; the rows' own mean and spread unless others are given."""
     if mean is None:
         mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-3
-    z, w = _standard(x, mean, scale), np.zeros(x.shape[1] + 1)
+    model = Linear(mean, scale, np.zeros(x.shape[1] + 1))
     for _ in range(steps):
-        step = _step(w, *_slopes(z, y, w))
-        w -= step
+        step = _step(model.weights, *model.slopes(x, y))
+        model = model._replace(weights=model.weights - step)
         if np.abs(step).max() < 1e-4:
             break
-    return Linear(mean, scale, w)
+    return model
 
 
 def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -168,8 +180,15 @@ def _packed(x: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(width), len(x), [None, pa.py_buffer(x)]).cast(pa.binary())
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch], n_telling: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Text and metadata features of the stored rows, a few thousand at a time."""
+def _packed_features(part: pa.RecordBatch, telling: np.ndarray) -> dict[str, pa.Array]:
+    """Text and metadata features, about 100 bytes for each row: bits for what is present, and numbers."""
+    text, metadata = text_features(part.column("text"), telling), _metadata(part)
+    present = np.hstack((text[:, :-TEXT_NUMBERS], metadata[:, :-1])).astype(bool)
+    return {"present": _packed(np.packbits(present, axis=1)), "numbers": _packed(np.hstack((text[:, -TEXT_NUMBERS:], metadata[:, -1:])))}
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch], n_telling: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Text and metadata features of packed rows, a few thousand at a time."""
     n_present = n_telling + METADATA_BINS + 12
     for batch in batches:
         for begin in range(0, batch.num_rows, SLICE_ROWS):
@@ -188,10 +207,7 @@ class Unlabelled:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in blocks(batches, "text"):
-                text, metadata = text_features(part.column("text"), telling), _metadata(part)
-                present = np.hstack((text[:, :-TEXT_NUMBERS], metadata[:, :-1])).astype(bool)
-                yield pa.record_batch({"present": _packed(np.packbits(present, axis=1)),
-                                       "numbers": _packed(np.hstack((text[:, -TEXT_NUMBERS:], metadata[:, -1:])))})
+                yield pa.record_batch(_packed_features(part, telling))
 
         folder = workspace(docs.sparkSession, "features")
         docs.select("text", "lang", "source", "n_chars").mapInArrow(run, "present binary, numbers binary").write.parquet(folder)
@@ -200,7 +216,8 @@ class Unlabelled:
     def total(self, measure_rows: Callable[[np.ndarray, np.ndarray], np.ndarray], size: int) -> np.ndarray:
         """The sum of ``measure_rows(text, metadata)``, an array of ``size`` numbers, over all rows.
 
-        Tasks return one array each. A fixed number of tasks adds these up before they reach the driver.
+        Tasks cut their arrays into chunks. All tasks' values of a chunk are added up in one place, so the driver
+        gets a single array in small pieces, however many tasks there are.
         """
         n_telling = self.n_telling
 
@@ -208,17 +225,23 @@ class Unlabelled:
             total = np.zeros(size)
             for text, metadata in _unpacked(batches, n_telling):
                 total += measure_rows(text, metadata)
-            yield pa.record_batch({"total": _packed(total[None, :])})
+            begins = range(0, size, CHUNK_NUMBERS)
+            yield pa.record_batch({"begin": pa.array(begins, pa.int32()),
+                                   "total": pa.array([total[begin:begin + CHUNK_NUMBERS].tobytes() for begin in begins], pa.binary())})
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(size)
+            totals: dict[int, np.ndarray] = {}
             for batch in batches:
-                for value in batch.column("total"):
-                    total += np.frombuffer(value.as_py())
-            yield pa.record_batch({"total": _packed(total[None, :])})
+                for begin, value in zip(batch.column("begin").to_pylist(), batch.column("total")):
+                    totals[begin] = totals.get(begin, 0) + np.frombuffer(value.as_buffer())
+            yield pa.record_batch({"begin": pa.array(list(totals), pa.int32()),
+                                   "total": pa.array([total.tobytes() for total in totals.values()], pa.binary())})
 
-        merged = self.rows.mapInArrow(sums, "total binary").repartition(MERGING_TASKS).mapInArrow(merge, "total binary")
-        return sum((np.frombuffer(row.total) for row in merged.collect()), np.zeros(size))
+        chunks = "begin int, total binary"
+        total = np.zeros(size)
+        for row in self.rows.mapInArrow(sums, chunks).repartition(MERGING_TASKS, "begin").mapInArrow(merge, chunks).collect():
+            total[row.begin:row.begin + CHUNK_NUMBERS] = np.frombuffer(row.total)
+        return total
 
 
 _EDGES = np.linspace(-30, 30, 1201)
@@ -247,11 +270,11 @@ def co_train(text: np.ndarray, metadata: np.ndarray, good: np.ndarray, free: Unl
     views, y = (text[~apart], metadata[~apart]), good[~apart]
     widths = [x.shape[1] for x in views]
     moments = free.total(lambda *x: np.concatenate([[len(x[0])], *(f(v) for v in x for f in (
-        lambda v: v.sum(axis=0, dtype=np.float64), lambda v: (v.astype(np.float64) ** 2).sum(axis=0)))]), 1 + 2 * sum(widths))
+        lambda v: v.sum(axis=0, dtype=np.float64), _squares))]), 1 + 2 * sum(widths))
     n_free, at, models = moments[0], 1, []
     for x, width in zip(views, widths):
         mean = (moments[at:at + width] + x.sum(axis=0)) / (n_free + len(x))
-        square = (moments[at + width:at + 2 * width] + (x.astype(np.float64) ** 2).sum(axis=0)) / (n_free + len(x))
+        square = (moments[at + width:at + 2 * width] + _squares(x)) / (n_free + len(x))
         models.append(fit_linear(x, y, mean, np.sqrt(np.maximum(square - mean ** 2, 0)) + 0.02))
         at += 2 * width
     cuts = np.cumsum([part for width in widths for part in (1, width + 1, (width + 1) ** 2)])
@@ -268,7 +291,7 @@ def co_train(text: np.ndarray, metadata: np.ndarray, good: np.ndarray, free: Unl
                     sure = teachers[1 - student].logit(x[1 - student])
                     taken = (sure <= low) | (sure >= high)
                     model = models[student]
-                    gradient, curvature = _slopes(_standard(x[student][taken], model.mean, model.scale), sure[taken] > 0, model.weights)
+                    gradient, curvature = model.slopes(x[student][taken], sure[taken] > 0)
                     parts += [[taken.sum()], gradient, curvature.ravel()]
                 return np.concatenate(parts)
 
@@ -276,7 +299,7 @@ def co_train(text: np.ndarray, metadata: np.ndarray, good: np.ndarray, free: Unl
             for student, (model, x) in enumerate(zip(models, views)):
                 n_taken, gradient, curvature = sums[3 * student:3 * student + 3]
                 weight = min(1.0, len(y) / max(1.0, n_taken[0]))
-                own_gradient, own_curvature = _slopes(_standard(x, model.mean, model.scale), y, model.weights)
+                own_gradient, own_curvature = model.slopes(x, y)
                 step = _step(model.weights, own_gradient + weight * gradient,
                              own_curvature + weight * curvature.reshape(own_curvature.shape))
                 stepped.append(model._replace(weights=model.weights - step))
@@ -299,15 +322,14 @@ def fit(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLED_ROWS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches, "text"):
-            x = np.hstack((text_features(part.column("text"), telling), _metadata(part)))
-            yield pa.record_batch({"doc_id": part.column("doc_id"), "x": _packed(x), "good": part.column("good")})
+            yield pa.record_batch({"doc_id": part.column("doc_id"), "good": part.column("good")} | _packed_features(part, telling))
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    rows = labelled.mapInArrow(run, f"doc_id {id_type}, x binary, good double").toPandas().sort_values(["doc_id", "x"])
-    x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(len(rows), -1)
-    cut = len(telling) + TEXT_NUMBERS
+    rows = labelled.mapInArrow(run, f"doc_id {id_type}, good double, present binary, numbers binary").toArrow()
+    rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "present", "numbers")])
+    text, metadata = (np.concatenate(x) for x in zip(*_unpacked(rows.to_batches(), len(telling))))
     others = docs.join(F.broadcast(picked), F.col("doc_id") == F.col("labelled"), "left_anti")
-    return Classifier(telling, *co_train(x[:, :cut], x[:, cut:], rows["good"].to_numpy(), Unlabelled(others, telling)))
+    return Classifier(telling, *co_train(text, metadata, rows.column("good").to_numpy(), Unlabelled(others, telling)))
 
 
 def _metadata(part: pa.RecordBatch) -> np.ndarray:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import base64
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import tiktoken
 
 from pyspark.sql import functions as F
@@ -165,3 +167,14 @@ def test_classifier_learns_from_a_source_without_labels(spark):
     odds = {r.source: r.odds for r in cotrain.score(docs, model).join(docs.select("doc_id", "source"), "doc_id")
             .groupBy("source").agg(F.avg("metadata_log_odds").alias("odds")).collect()}
     assert odds["rare"] < min(odds[source] for source in "abc") - 1
+
+
+def test_fitting_takes_less_memory_than_its_rows():
+    rng = np.random.default_rng(6)
+    x, good = rng.random((12_000, 400), np.float32), rng.random(12_000) < 0.5
+    mean, scale = x.mean(axis=0), x.std(axis=0)
+    tracemalloc.start()
+    cotrain.fit_linear(x, good, mean, scale, steps=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < x.nbytes
